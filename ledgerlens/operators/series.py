@@ -51,3 +51,35 @@ def ewma_expr(value_col: str, order_col: str, alpha: float, horizon: int = 400)
     values = F.collect_list(F.col(value_col)).over(w)
     return F.aggregate(F.slice(values, 2, horizon), F.element_at(values, 1),
                        lambda acc, x: acc * (1 - alpha) + x * alpha)
+
+
+def running_sums(df: DataFrame, keys: list[str], order_cols: list[str],
+                 values: list[str], partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums of `values` within `keys`, in `order_cols` order.
+
+    Skew-safe: rows are range-partitioned on (keys, order), so one key may
+    span many ranges. Each range sums its rows per key; the sums of earlier
+    ranges of the same key are carried in. Only the first key of a range can
+    continue from an earlier range, so the carried table has at most one row
+    per range and is broadcast. Adds `cum_<value>` columns.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from ledgerlens.session import shared_dir
+    shared_dir(spark)
+    ranged = (df.repartitionByRange(n, *keys, *order_cols)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())
+    summary = ranged.groupBy("_range", *keys).agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (summary.select("_range", *keys,
+                            *[F.sum(f"_s_{v}").over(earlier).alias(f"_c_{v}") for v in values])
+             .where(F.col(f"_c_{values[0]}").isNotNull()))
+    inside = (Window.partitionBy("_range", *keys).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = ranged.join(F.broadcast(carry), ["_range", *keys], "left")
+    out = out.withColumns({
+        f"cum_{v}": F.coalesce(F.col(f"_c_{v}"), F.lit(0)) + F.sum(v).over(inside)
+        for v in values
+    })
+    return out.drop("_range", *[f"_c_{v}" for v in values])
