@@ -485,3 +485,41 @@ SELECT consumer_id, CAST(month(evaluation_date) AS INTEGER) AS month,
   {", ".join(f"CAST(coalesce(isodow(evaluation_date) - 1 = {d}, false) AS INTEGER) AS dow_{d}" for d in range(7))}
 FROM f
 """
+
+
+def consumer_running_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction in consumer order: running sums, rolling mean, lag, change."""
+    from ledgerlens.operators.series import keyed_running_series
+    clean = clean_of(tables(spark, folder))
+    out = keyed_running_series(clean, "consumer_id", ["posted_date", "masked_transaction_id"],
+                               "amount")
+    return out.select("masked_transaction_id", "consumer_id", "posted_date", "amount",
+                      "cumulative_credits", "cumulative_debits", "rolling_avg_amount",
+                      "lag1_amount", "pct_change_amount")
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-split features standardised by population mean and deviation."""
+    from ledgerlens.operators.stats import standardize
+    base = _aggregates(tables(spark, folder)).select("consumer_id", *SIGN_SPLIT)
+    return standardize(base, SIGN_SPLIT, ["consumer_id"])
+
+
+CONSUMER_RUNNING_SERIES_SQL = f"""
+WITH {CLEAN_LEDGER_CTE},
+w AS (SELECT *, lag(amount) OVER o AS lag1_amount,
+        sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_credits,
+        sum(CASE WHEN amount < 0 THEN amount ELSE 0 END) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_debits,
+        avg(amount) OVER (o ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS rolling_avg_amount
+      FROM clean WINDOW o AS (PARTITION BY consumer_id ORDER BY posted_date, masked_transaction_id))
+SELECT masked_transaction_id, consumer_id, posted_date, amount, cumulative_credits, cumulative_debits,
+  rolling_avg_amount, lag1_amount, coalesce(amount / nullif(lag1_amount, 0) - 1, 0) AS pct_change_amount
+FROM w
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH {CLEAN_LEDGER_CTE}, {_SIGN_SPLIT_CTE},
+m AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in SIGN_SPLIT)} FROM s)
+SELECT consumer_id, {", ".join(f"CASE WHEN s_{c} = 0 THEN {c} - m_{c} ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in SIGN_SPLIT)}
+FROM s, m
+"""

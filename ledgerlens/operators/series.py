@@ -83,3 +83,76 @@ def running_sums(df: DataFrame, keys: list[str], order_cols: list[str],
         for v in values
     })
     return out.drop("_range", *[f"_c_{v}" for v in values])
+
+
+def keyed_running_series(df: DataFrame, key: str, order_cols: list[str], value: str,
+                         rolling_rows: int = 12, partitions: int | None = None) -> DataFrame:
+    """Running measures of `value` within `key` in `order_cols` order.
+
+    Adds cumulative_credits (sum of positive values so far), cumulative_debits
+    (negative values so far), rolling_avg_amount (mean of this row and up to
+    rolling_rows - 1 before it), lag1_amount and pct_change_amount (0 when the
+    previous value is missing or 0).
+
+    Skew-safe like `running_sums`: rows are range-partitioned on (key, order),
+    so a key with a large share of all rows spans many ranges. For a key that
+    continues from earlier ranges, each range receives the earlier sums and
+    the last rolling_rows - 1 values, one carried row per range at most.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    back = rolling_rows - 1
+    from ledgerlens.session import shared_dir
+    shared_dir(spark)
+    v = F.col(value)
+    credit = F.when(v > 0, v).otherwise(F.lit(0.0))
+    debit = F.when(v < 0, v).otherwise(F.lit(0.0))
+    ranged = (df.repartitionByRange(n, key, *order_cols)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())
+    in_order = Window.partitionBy("_range", key).orderBy(*order_cols)
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = in_order.rowsBetween(-back, Window.currentRow)
+    reverse = Window.partitionBy("_range", key).orderBy(*[F.desc(c) for c in order_cols])
+    rows = ranged.select(
+        "*",
+        F.row_number().over(in_order).alias("_rn"),
+        F.row_number().over(reverse).alias("_rn_desc"),
+        F.sum(credit).over(upto).alias("_in_credit"),
+        F.sum(debit).over(upto).alias("_in_debit"),
+        F.sum(v).over(recent).alias("_in_roll_sum"),
+        F.count(v).over(recent).alias("_in_roll_n"),
+        F.lag(v).over(in_order).alias("_in_lag"),
+    )
+    tail = F.when(F.col("_rn_desc") <= back, F.struct(*order_cols, v.alias("_v")))
+    summary = rows.groupBy("_range", key).agg(
+        F.max("_in_credit").alias("_s_credit"),
+        F.min("_in_debit").alias("_s_debit"),
+        F.transform(F.array_sort(F.collect_list(tail)), lambda s: s["_v"]).alias("_tail"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried_tail = F.flatten(F.collect_list("_tail").over(earlier))
+    carry = (summary.select(
+        "_range", key,
+        F.sum("_s_credit").over(earlier).alias("_c_credit"),
+        F.sum("_s_debit").over(earlier).alias("_c_debit"),
+        carried_tail.alias("_c_tail"))
+        .where(F.col("_c_credit").isNotNull())
+        .withColumn("_c_tail", F.when(F.size("_c_tail") > back,
+                                      F.slice("_c_tail", -back, back)).otherwise(F.col("_c_tail"))))
+    out = rows.join(F.broadcast(carry), ["_range", key], "left")
+    tail_vals = F.coalesce(F.col("_c_tail"), F.array().cast("array<double>"))
+    k = F.when(F.col("_rn") <= back, F.least(F.lit(rolling_rows) - F.col("_rn"), F.size(tail_vals))
+               ).otherwise(F.lit(0))
+    extra = F.when(k > 0, F.aggregate(F.slice(tail_vals, -k, k), F.lit(0.0), lambda acc, x: acc + x)
+                   ).otherwise(F.lit(0.0))
+    lag1 = F.when(F.col("_rn") == 1, F.try_element_at(tail_vals, F.lit(-1))).otherwise(F.col("_in_lag"))
+    out = out.withColumns({
+        "cumulative_credits": F.coalesce(F.col("_c_credit"), F.lit(0.0)) + F.col("_in_credit"),
+        "cumulative_debits": F.coalesce(F.col("_c_debit"), F.lit(0.0)) + F.col("_in_debit"),
+        "rolling_avg_amount": (F.col("_in_roll_sum") + extra) / (F.col("_in_roll_n") + k),
+        "lag1_amount": lag1,
+    })
+    out = out.withColumn("pct_change_amount",
+                         F.coalesce(F.try_divide(v, F.col("lag1_amount")) - 1, F.lit(0.0)))
+    return out.drop("_range", "_rn", "_rn_desc", "_in_credit", "_in_debit", "_in_roll_sum",
+                    "_in_roll_n", "_in_lag", "_c_credit", "_c_debit", "_c_tail")
