@@ -244,7 +244,7 @@ def feature_row(clean: DataFrame, consumers: DataFrame, days: int = 90,
         layers.update(build())
     wide = wide.withColumns(layers)
     wide = with_credit_rate_change(wide)
-    keep = (["consumer_id"] + [c for c in SIGN_SPLIT]
+    keep = (["consumer_id", "evaluation_date"] + [c for c in SIGN_SPLIT]
             + ["days_span", "average_debit_spending", "average_credit_spending",
                "average_transaction_frequency"]
             + CATEGORY_FEATURES + TRAILING + BEHAVIOUR + SEASONS + POPULATION_CV
