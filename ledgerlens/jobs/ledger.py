@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.jobs.common import BUILD_LEDGER_CTE, CLEAN_LEDGER_CTE, clean_of, tables
 from ledgerlens.operators import ledger as L
@@ -10,13 +11,24 @@ from ledgerlens.session import new_output_dir
 
 
 def ledger_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean transaction table plus a quarantine of rejected rows, both written."""
+    """Clean transaction table plus a quarantine of rejected rows, both written.
+
+    One pass: the resolved rows are written once, partitioned by outcome, so
+    `<out>/outcome=clean` is the clean table and `<out>/outcome=quarantine`
+    holds the rejected rows with their reason and arrival position.
+    """
     t = tables(spark, folder)
-    clean, rejected = L.clean_ledger(t.txn(), t.consumers(), t.categories())
     out = new_output_dir(spark, "ledger_clean")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    (L.ledger_outcomes(t.txn(), t.consumers(), t.categories())
+     .write.mode("overwrite").partitionBy("outcome").parquet(out))
+    return (spark.read.parquet(out).where(F.col("outcome") == "clean")
+            .select(*L.CLEAN_COLUMNS))
+
+
+def quarantine_of(spark: SparkSession, out: str) -> DataFrame:
+    """The rejected rows of a table written by `ledger_clean` at `out`."""
+    return (spark.read.parquet(out).where(F.col("outcome") == "quarantine")
+            .select(*L.QUARANTINE_COLUMNS))
 
 
 def ledger_build(spark: SparkSession, folder: str) -> DataFrame:

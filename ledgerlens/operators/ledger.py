@@ -25,8 +25,10 @@ _PAYLOAD = ["masked_consumer_id", "posted_date", "amount", "category"]
 def latest_per_id(txn: DataFrame, order_cols=("src_file", "src_row")) -> DataFrame:
     """One row per transaction id: the last in arrival order.
 
-    A hash aggregation with `max_by`, so copies of one id are reduced inside
-    each task before the shuffle and no sort of the table is needed.
+    An aggregation with `max_by` and a map-side partial step: copies of one id
+    are reduced inside each task before the shuffle, so an id delivered many
+    times sends one row per task, never all its copies to one task. (The
+    payload holds strings, so Spark runs it as a sort-based aggregate.)
     """
     order = F.struct(*order_cols)
     payload = F.struct(*_PAYLOAD, *[F.col(c) for c in order_cols])
@@ -73,12 +75,36 @@ def clean_ledger(txn: DataFrame, consumers: DataFrame, categories: DataFrame
     """(clean, rejected) transactions from raw rows read with `read_txn`."""
     resolved = resolve(txn, consumers, categories)
     clean = resolved.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    rejected = resolved.where(F.col("reason").isNotNull()).select(
-        "masked_transaction_id", "masked_consumer_id", "posted_date", "amount", "category",
-        "reason", "src_file", "src_row")
+    rejected = resolved.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return clean, rejected
 
 
+QUARANTINE_COLUMNS = ["masked_transaction_id", "masked_consumer_id", "posted_date", "amount",
+                      "category", "reason", "src_file", "src_row"]
+OUTCOME_COLUMNS = ["masked_transaction_id", "consumer_id", "masked_consumer_id", "posted_date",
+                   "amount", "category", "reason", "src_file", "src_row", "outcome"]
+
+
+def ledger_outcomes(txn: DataFrame, consumers: DataFrame, categories: DataFrame) -> DataFrame:
+    """Clean and rejected rows in one frame, told apart by `outcome`.
+
+    Written partitioned by `outcome` this gives the clean table and the
+    quarantine from a single pass over the raw rows. Columns that only the
+    quarantine needs are null on clean rows (parquet stores such runs almost
+    for free), and `consumer_id` is null on rejected rows.
+    """
+    resolved = resolve(txn, consumers, categories)
+    ok = F.col("reason").isNull()
+    return resolved.select(
+        "masked_transaction_id",
+        F.when(ok, F.col("consumer_id")).alias("consumer_id"),
+        F.when(~ok, F.col("masked_consumer_id")).alias("masked_consumer_id"),
+        "posted_date", "amount", "category", "reason",
+        F.when(~ok, F.col("src_file")).alias("src_file"),
+        F.when(~ok, F.col("src_row")).alias("src_row"),
+        F.when(ok, "clean").otherwise("quarantine").alias("outcome"))
+
+
 def build_ledger(clean: DataFrame, consumers: DataFrame, categories: DataFrame) -> DataFrame:
     """Training ledger: clean rows of labelled consumers with a known product.
 

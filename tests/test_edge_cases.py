@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import evaluate as E
 from ledgerlens.operators.consumer import consumer_aggregates, day_gaps
 from ledgerlens.operators.eda import fixed_histogram
-from ledgerlens.operators.ledger import clean_ledger, latest_per_id
+from ledgerlens.operators.ledger import clean_ledger, latest_per_id, ledger_outcomes
 from ledgerlens.operators.market import clean_quotes, indicators
 from ledgerlens.operators.series import keyed_running_series, lag_in_global_order, running_sums
 from ledgerlens.operators.stats import quantiles
@@ -98,6 +98,11 @@ def test_clean_matches_ids_loosely_and_rejects_with_reason(spark):
     assert [(r["masked_transaction_id"], r["consumer_id"]) for r in clean.collect()] == [("t1", "C01ABC")]
     reasons = {r["masked_transaction_id"]: r["reason"] for r in rejected.collect()}
     assert reasons == {"t2": "unknown consumer", "t3": "unknown category", "t4": "posted_date null"}
+    # the single-pass form splits the same rows by outcome
+    outcomes = {r["masked_transaction_id"]: (r["outcome"], r["consumer_id"], r["src_row"])
+                for r in ledger_outcomes(raw, cons, cats).collect()}
+    assert outcomes == {"t1": ("clean", "C01ABC", None), "t2": ("quarantine", None, 1),
+                        "t3": ("quarantine", None, 2), "t4": ("quarantine", None, 3)}
 
 
 def test_exact_quantiles_interpolate(spark):
