@@ -2,44 +2,116 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import safe_div
 
 
-def quantile_exprs(column: str, qs: list[float], method: str = "exact",
-                   accuracy: int = 100_000) -> list:
-    """Aggregate expressions for quantiles of `column`, one per q.
+def exact_quantiles(df: DataFrame, wanted: list[tuple[str, float]],
+                    partitions: int | None = None) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles, linear interpolation between order statistics, at scale.
+
+    `wanted` lists (column, q) pairs; nulls are ignored. The quantile at q of
+    n sorted values is v[lo] + (v[hi] - v[lo]) * (pos - lo) with pos = q (n-1),
+    lo = floor(pos), hi = ceil(pos).
 
-    exact: linear interpolation between order statistics (Spark `percentile`,
-    which keeps a value -> count map, fine for counts and cent amounts of a
-    bounded number of distinct values). approx: `percentile_approx`, whose
-    rank error is at most n / accuracy, with memory bounded by accuracy.
+    No task sees all values: rows are reduced to (column, value, count) by a
+    shuffle aggregation, those are range-partitioned, and one summary row per
+    range and column (lowest value, highest value, row count) reaches the
+    driver, a number bounded by the partition count. The driver finds which
+    range holds each needed rank; a second pass runs a cumulative count only
+    inside those ranges (joined by broadcast of a handful of bounds) and
+    returns just the needed order statistics. All columns share both passes.
     """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = sorted({c for c, _ in wanted})
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in columns]))
+    vals = (df.select(pairs.alias("x")).select("x.*").where(F.col("v").isNotNull())
+            .groupBy("name", "v").agg(F.count(F.lit(1)).alias("n")))
+    summary = (vals.repartitionByRange(parts, "name", "v")
+               .groupBy(F.spark_partition_id().alias("r"), "name")
+               .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"))
+               .collect())
+    ranges: dict[str, list[tuple[float, float, int, int]]] = {c: [] for c in columns}
+    for row in sorted(summary, key=lambda r: (r["name"], r["lo"])):
+        done = sum(x[2] for x in ranges[row["name"]])
+        ranges[row["name"]].append((row["lo"], row["hi"], row["n"], done))
+    needed: dict[tuple[str, int], tuple[float, float, int]] = {}
+    positions: dict[tuple[str, float], tuple[int, int, float]] = {}
+    for column, q in wanted:
+        spans = ranges[column]
+        total = sum(x[2] for x in spans)
+        if total == 0:
+            continue
+        pos = q * (total - 1)
+        lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
+        positions[(column, q)] = (lo_rank, hi_rank, pos - lo_rank)
+        for rank in (lo_rank, hi_rank):
+            for lo, hi, n, before in spans:
+                if before <= rank < before + n:
+                    needed[(column, rank)] = (lo, hi, rank - before)
+                    break
+    picked: dict[tuple[str, int], float] = {}
+    if needed:
+        targets = spark.createDataFrame(
+            [(c, lo, hi, int(rank), int(local)) for (c, rank), (lo, hi, local) in needed.items()],
+            "name string, lo double, hi double, rank long, local long")
+        bounds = targets.select("name", "lo", "hi").distinct()
+        inside = vals.join(F.broadcast(bounds), ["name"]).where(
+            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        upto = Window.partitionBy("name", "lo").orderBy("v").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        counted = inside.withColumn("cum", F.sum("n").over(upto))
+        hits = (counted.join(F.broadcast(targets.drop("hi")), ["name", "lo"])
+                .where((F.col("cum") - F.col("n") <= F.col("local"))
+                       & (F.col("local") < F.col("cum")))
+                .select("name", "rank", "v").collect())
+        picked = {(r["name"], r["rank"]): r["v"] for r in hits}
+    out: dict[tuple[str, float], float | None] = {}
+    for column, q in wanted:
+        if (column, q) not in positions:
+            out[(column, q)] = None
+            continue
+        lo_rank, hi_rank, frac = positions[(column, q)]
+        lo_v, hi_v = picked[(column, lo_rank)], picked[(column, hi_rank)]
+        out[(column, q)] = lo_v if frac == 0 else lo_v + (hi_v - lo_v) * frac
+    return out
+
+
+def approx_quantile_exprs(column: str, qs: list[float], accuracy: int = 100_000) -> list:
+    """`percentile_approx` aggregates: rank error at most n / accuracy, memory
+    bounded by accuracy."""
     c = F.col(column).cast("double")
-    if method == "exact":
-        return [F.percentile(c, F.lit(q)).alias(f"q_{column}_{q}") for q in qs]
     return [F.percentile_approx(c, F.lit(q), F.lit(accuracy)).alias(f"q_{column}_{q}")
             for q in qs]
 
 
 def quantiles(df: DataFrame, column: str, qs: list[float], method: str = "exact",
               accuracy: int = 100_000) -> dict[float, float | None]:
-    """Quantiles of a column as numbers (one small row reaches the driver)."""
-    row = df.agg(*quantile_exprs(column, qs, method, accuracy)).first()
+    """Quantiles of a column as numbers: "exact" (distributed, see
+    `exact_quantiles`) or "approx" (`percentile_approx`)."""
+    if method == "exact":
+        got = exact_quantiles(df, [(column, q) for q in qs])
+        return {q: got[(column, q)] for q in qs}
+    row = df.agg(*approx_quantile_exprs(column, qs, accuracy)).first()
     return {q: row[i] for i, q in enumerate(qs)}
 
 
 def approx_vs_exact(df: DataFrame, column: str, qs: list[float], accuracy: int = 10_000
                     ) -> DataFrame:
     """One row per q with the approximate and the exact quantile side by side."""
-    exprs = []
-    for q in qs:
-        exprs.append(F.struct(F.lit(q).alias("q"),
-                              F.percentile_approx(F.col(column), F.lit(q), F.lit(accuracy)).alias("value"),
-                              F.percentile(F.col(column), F.lit(q)).alias("exact")))
-    return df.agg(F.array(*exprs).alias("a")).select(F.inline("a"))
+    exact = quantiles(df, column, qs, "exact")
+    approx = df.agg(F.array(*[
+        F.struct(F.lit(q).alias("q"),
+                 F.percentile_approx(F.col(column), F.lit(q), F.lit(accuracy)).alias("value"))
+        for q in qs]).alias("a")).select(F.inline("a"))
+    known = df.sparkSession.createDataFrame([(q, exact[q]) for q in qs], "q double, exact double")
+    return approx.join(F.broadcast(known), "q")
 
 
 def cv(column: str) -> F.Column:

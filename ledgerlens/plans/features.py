@@ -23,12 +23,12 @@ from ledgerlens.operators.consumer import (
 from ledgerlens.functions.codes import CATEGORY_CODES
 from ledgerlens.operators.ledger import with_consumer
 from ledgerlens.operators.series import lag_in_global_order
-from ledgerlens.operators.stats import cv, quantile_exprs, quantiles
+from ledgerlens.operators.stats import approx_quantile_exprs, cv, exact_quantiles, quantiles
 
 EPS = 0.00001
 
 
-def a(code: int) -> Column:
+def category_avg(code: int) -> Column:
     """average_<category> of code `code` (category total per day of span)."""
     return F.col(avg_col(code))
 
@@ -67,17 +67,26 @@ POPULATION_STATS = {
 
 
 def population_stats(base: DataFrame, method: str = "exact") -> DataFrame:
-    """One row: the consumer-level quantiles and coefficients of variation."""
-    exprs = []
-    for name, (column, q) in POPULATION_STATS.items():
-        exprs.append(quantile_exprs(column, [q], method)[0].alias(name))
-    exprs += [
+    """One row: the consumer-level quantiles and coefficients of variation.
+
+    The quantiles are found first (all in one distributed pass, reading only
+    the columns they need, so the consumer aggregate is pruned to those) and
+    enter the row as constants.
+    """
+    if method == "exact":
+        got = exact_quantiles(base, list(POPULATION_STATS.values()))
+    else:
+        row = base.agg(*[approx_quantile_exprs(c, [q])[0] for c, q in POPULATION_STATS.values()]
+                       ).first()
+        got = {spec: row[i] for i, spec in enumerate(POPULATION_STATS.values())}
+    constants = [F.lit(got[spec]).cast("double").alias(name)
+                 for name, spec in POPULATION_STATS.items()]
+    return base.agg(
         cv("average_credit_amount").alias("credit_amount_cv"),
         cv("average_debit_amount").alias("debit_amount_cv"),
         cv("count_of_credits").alias("credit_transactions_cv"),
         cv("count_of_debits").alias("debit_transactions_cv"),
-    ]
-    return base.agg(*exprs)
+    ).select(*constants, "*")
 
 
 def with_population_stats(base: DataFrame, method: str = "exact") -> DataFrame:
@@ -114,11 +123,11 @@ def behaviour_scalars() -> dict[str, Column]:
         "high_cost_debit_flag": flag(F.col("max_debit_amount") < -5000),
         "low_cost_credit_flag": flag(F.col("min_credit_amount") < 100),
         "transactions_per_day": safe_div("transactions_count", "days_span"),
-        "has_education_transactions": flag(a(29) != 0),
+        "has_education_transactions": flag(category_avg(29) != 0),
         "log_max_credit": log1p_or_zero("max_credit_amount"),
         "log_max_debit": log1p_or_zero(F.abs(F.col("max_debit_amount"))),
-        "extreme_healthcare_spending": flag(a(27) < -100),
-        "extreme_education_spending": flag(a(29) < -100),
+        "extreme_healthcare_spending": flag(category_avg(27) < -100),
+        "extreme_education_spending": flag(category_avg(29) < -100),
         "proportion_credits": safe_div("count_of_credits", "transactions_count"),
         "proportion_debits": safe_div("count_of_debits", "transactions_count"),
         "std_transaction_amount": row_std2(ad, ac),
@@ -136,53 +145,53 @@ def income_ratios() -> dict[str, Column]:
         "net_flow": tc - td,
         "credit_debit_ratio": safe_div(tc, td),
         "credit_debit_ratio_2": safe_div(ac, ad),
-        "insurance_spending_ratio": safe_div(a(13), tc),
-        "savings_index": safe_div(a(2), tc),
-        "self_transfer_ratio": safe_div(a(0), tc),
-        "external_transfer_ratio": safe_div(a(1), tc),
-        "loan_to_income_ratio": safe_div(_sum(a(32), a(34), a(36)), a(3)),
-        "advance_to_deposit_ratio": safe_div(a(10), a(2)),
-        "fees_to_total_transactions": safe_div(a(23), F.col("count_of_credits")
+        "insurance_spending_ratio": safe_div(category_avg(13), tc),
+        "savings_index": safe_div(category_avg(2), tc),
+        "self_transfer_ratio": safe_div(category_avg(0), tc),
+        "external_transfer_ratio": safe_div(category_avg(1), tc),
+        "loan_to_income_ratio": safe_div(_sum(category_avg(32), category_avg(34), category_avg(36)), category_avg(3)),
+        "advance_to_deposit_ratio": safe_div(category_avg(10), category_avg(2)),
+        "fees_to_total_transactions": safe_div(category_avg(23), F.col("count_of_credits")
                                                + F.col("count_of_debits")),
-        "investment_to_income_ratio": safe_div(a(7), a(3)),
+        "investment_to_income_ratio": safe_div(category_avg(7), category_avg(3)),
     }
 
 
 def spending_ratios() -> dict[str, Column]:
-    essential = _sum(a(14), a(27), a(31))
-    non_essential = _sum(a(20), a(21), a(24))
+    essential = _sum(category_avg(14), category_avg(27), category_avg(31))
+    non_essential = _sum(category_avg(20), category_avg(21), category_avg(24))
     acs = F.col("average_credit_spending")
     return {
-        "Essential_vs_NonEssential": safe_div(_sum(a(14), a(18), a(27)), non_essential),
+        "Essential_vs_NonEssential": safe_div(_sum(category_avg(14), category_avg(18), category_avg(27)), non_essential),
         "essential_spending": essential,
         "non_essential_spending": non_essential,
         "essential_to_non_essential_ratio": safe_div(essential, non_essential),
-        "entertainment_to_total_spending": safe_div(a(20), acs),
-        "grocery_to_total_spending": safe_div(a(18), acs),
-        "miscellaneous_to_total_spending": safe_div(a(4), acs),
-        "refund_to_spending_ratio": safe_div(a(6), acs),
-        "health_to_insurance_ratio": safe_div(a(27), a(13)),
-        "high_spending_flag_groceries": flag(a(18) > F.col("q75_groceries")),
-        "high_spending_flag_entertainment": flag(a(20) > F.col("q75_entertainment")),
+        "entertainment_to_total_spending": safe_div(category_avg(20), acs),
+        "grocery_to_total_spending": safe_div(category_avg(18), acs),
+        "miscellaneous_to_total_spending": safe_div(category_avg(4), acs),
+        "refund_to_spending_ratio": safe_div(category_avg(6), acs),
+        "health_to_insurance_ratio": safe_div(category_avg(27), category_avg(13)),
+        "high_spending_flag_groceries": flag(category_avg(18) > F.col("q75_groceries")),
+        "high_spending_flag_entertainment": flag(category_avg(20) > F.col("q75_entertainment")),
     }
 
 
 def utilisation() -> dict[str, Column]:
     ac, ad = F.col("average_credit_amount"), F.col("average_debit_amount")
     totals = ac * F.col("count_of_credits") + ad * F.col("count_of_debits")
-    servicing = _sum(a(32), a(34), a(36), a(26))
+    servicing = _sum(category_avg(32), category_avg(34), category_avg(36), category_avg(26))
     return {
-        "credit_utilization": safe_div(_sum(a(26), a(36)), "max_credit_amount"),
-        "expense_to_income_ratio": safe_div(_sum(a(31), a(34), a(32)), a(3)),
-        "savings_ratio": safe_div(a(2), a(3)),
+        "credit_utilization": safe_div(_sum(category_avg(26), category_avg(36)), "max_credit_amount"),
+        "expense_to_income_ratio": safe_div(_sum(category_avg(31), category_avg(34), category_avg(32)), category_avg(3)),
+        "savings_ratio": safe_div(category_avg(2), category_avg(3)),
         "net_cash_flow": ac - ad,
         "cash_flow_stability": row_std2(ac, ad),
         "total_loan_servicing": servicing,
-        "loan_servicing_ratio": safe_div(servicing, a(3)),
-        "essential_transaction_ratio": safe_div(_sum(a(18), a(31), a(27)), totals),
-        "high_risk_transaction_ratio": safe_div(_sum(a(20), a(21)), _sum(a(14), a(27))),
-        "external_transfer_proportion": safe_div(a(1), ac + ad),
-        "financial_aid_dependency": safe_div(a(8), a(3)),
+        "loan_servicing_ratio": safe_div(servicing, category_avg(3)),
+        "essential_transaction_ratio": safe_div(_sum(category_avg(18), category_avg(31), category_avg(27)), totals),
+        "high_risk_transaction_ratio": safe_div(_sum(category_avg(20), category_avg(21)), _sum(category_avg(14), category_avg(27))),
+        "external_transfer_proportion": safe_div(category_avg(1), ac + ad),
+        "financial_aid_dependency": safe_div(category_avg(8), category_avg(3)),
     }
 
 

@@ -14,7 +14,7 @@ from ledgerlens.operators.eda import fixed_histogram
 from ledgerlens.operators.ledger import clean_ledger, latest_per_id, ledger_outcomes
 from ledgerlens.operators.market import clean_quotes, indicators
 from ledgerlens.operators.series import keyed_running_series, lag_in_global_order, running_sums
-from ledgerlens.operators.stats import quantiles
+from ledgerlens.operators.stats import exact_quantiles, quantiles
 
 TS = dt.datetime
 
@@ -111,6 +111,24 @@ def test_exact_quantiles_interpolate(spark):
     assert q[0.95] == pytest.approx(8.25) and q[0.25] == pytest.approx(1.75)
 
 
+def test_distributed_exact_quantiles_match_pandas(spark):
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0                      # one value holds a third of the rows
+        x = 5.0 if hot else round(rnd.uniform(-500, 500), 2)
+        y = None if i % 11 == 0 else float(rnd.randint(0, 40))
+        rows.append((x, y, 1.0))
+    df = spark.createDataFrame(rows, "x double, y double, one double")
+    wanted = [(c, q) for c in ("x", "y", "one") for q in (0.0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.99, 1.0)]
+    got = exact_quantiles(df, wanted, partitions=17)
+    pdf = pd.DataFrame(rows, columns=["x", "y", "one"])
+    for c, q in wanted:
+        assert got[(c, q)] == pytest.approx(pdf[c].quantile(q), abs=1e-9), (c, q)
+    empty = spark.createDataFrame([(None,)], "z double")
+    assert exact_quantiles(empty, [("z", 0.5)]) == {("z", 0.5): None}
+
+
 def test_ewma_and_market_parsing(spark):
     quotes = spark.createDataFrame(
         [("03/29/2023", "1.00", "2.00", "1.00", "1.50"),

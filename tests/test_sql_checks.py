@@ -72,3 +72,21 @@ def _folders():
 @pytest.mark.parametrize("job,sql,key", CHECKS, ids=[c[0].__name__ for c in CHECKS])
 def test_matches_reference_sql(spark, folder, job, sql, key):
     assert_same(job(spark, folder), duck(folder, sql), key)
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+def test_amount_quantiles_rank_error_and_exact(spark, folder):
+    from ledgerlens.jobs.common import CLEAN_LEDGER_CTE
+    amounts = duck(folder, f"WITH {CLEAN_LEDGER_CTE} SELECT amount FROM clean ORDER BY amount")["amount"]
+    n = len(amounts)
+    got = {r["q"]: r for r in eda.amount_quantiles_approx(spark, folder).collect()}
+    assert sorted(got) == [0.01, 0.05, 0.25, 0.75, 0.95, 0.99]
+    values = list(amounts)
+    for q, row in got.items():
+        assert row["exact"] == pytest.approx(amounts.quantile(q), abs=1e-9)
+        # an actual amount whose rank lies within 0.1% of rows of q * n
+        ranks = [i for i, v in enumerate(values) if v == row["value"]]
+        assert ranks, row
+        first, last = ranks[0] + 1, ranks[-1] + 1
+        gap = 0 if first <= q * n <= last else min(abs(first - q * n), abs(last - q * n))
+        assert gap <= 0.001 * n + 1, (q, row, first, last, n)
