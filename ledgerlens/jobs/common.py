@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import ledger as L
-from ledgerlens.session import shared_dir
+from ledgerlens.session import allow_wide_codegen, new_output_dir, shared_dir
 from ledgerlens.sources import Tables
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
     shared_dir(spark)
+    allow_wide_codegen(spark)
     return Tables(spark, folder)
 
 
@@ -20,6 +21,20 @@ def clean_of(t: Tables) -> DataFrame:
     return clean
 
 
+def staged_clean(t: Tables) -> DataFrame:
+    """The clean ledger written once below the shared folder and read back.
+
+    For jobs that read the clean ledger several times (quantiles, then
+    aggregates, then gaps): the dedupe shuffle and validation joins run once,
+    later passes scan parquet with column pruning and filter pushdown, and
+    the lineage is cut, so a lost executor costs a re-read, not a
+    re-derivation from raw rows.
+    """
+    out = new_output_dir(t.spark, "clean_ledger_stage")
+    clean_of(t).write.mode("overwrite").parquet(out)
+    return t.spark.read.parquet(out)
+
+
 def build_of(t: Tables) -> DataFrame:
     """The training ledger of the folder's tables (a lazy plan)."""
     return L.build_ledger(clean_of(t), t.consumers(), t.categories())

@@ -14,7 +14,7 @@ from ledgerlens.operators.consumer import (
 from ledgerlens.operators.joins import small_side
 from ledgerlens.operators.stats import cv
 from ledgerlens.plans import features as FT
-from ledgerlens.jobs.common import CLEAN_LEDGER_CTE, clean_of, tables
+from ledgerlens.jobs.common import CLEAN_LEDGER_CTE, clean_of, staged_clean, tables
 from ledgerlens.sources import Tables
 
 
@@ -43,7 +43,7 @@ def category_pivot_features(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_window_features(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """Fourteen measures over the trailing window before the evaluation date."""
     t = tables(spark, folder)
-    led = L.with_consumer(clean_of(t), t.consumers())
+    led = L.with_consumer(staged_clean(t), t.consumers())
     agg = consumer_aggregates(led, days)
     gaps = day_gaps(led, days)
     return agg.join(gaps, "consumer_id", "left").select("consumer_id", *TRAILING)
@@ -52,7 +52,7 @@ def trailing_window_features(spark: SparkSession, folder: str, days: int = 90) -
 def behaviour_flag_features(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """Overspending, overdraft, salary, diversity and gap indicators."""
     t = tables(spark, folder)
-    led = L.with_consumer(clean_of(t), t.consumers())
+    led = L.with_consumer(staged_clean(t), t.consumers())
     agg = consumer_aggregates(led, days)
     gaps = day_gaps(led, days)
     return agg.join(gaps, "consumer_id", "left").select("consumer_id", *BEHAVIOUR)
@@ -65,7 +65,8 @@ def season_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scalar_layer(spark: SparkSession, folder: str, name: str, with_stats: bool) -> DataFrame:
     t = tables(spark, folder)
-    clean = clean_of(t)
+    several_passes = with_stats or name == "quantile_flag_features"
+    clean = staged_clean(t) if several_passes else clean_of(t)
     led = L.with_consumer(clean, t.consumers())
     if name == "quantile_flag_features":
         base = FT.base_features(clean, t.consumers())
@@ -490,7 +491,7 @@ FROM f
 def consumer_running_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction in consumer order: running sums, rolling mean, lag, change."""
     from ledgerlens.operators.series import keyed_running_series
-    clean = clean_of(tables(spark, folder))
+    clean = staged_clean(tables(spark, folder))
     out = keyed_running_series(clean, "consumer_id", ["posted_date", "masked_transaction_id"],
                                "amount")
     return out.select("masked_transaction_id", "consumer_id", "posted_date", "amount",

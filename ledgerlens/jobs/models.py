@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import product_of
-from ledgerlens.jobs.common import build_of, clean_of, tables
+from ledgerlens.jobs.common import build_of, staged_clean, tables
 from ledgerlens.jobs.features import yearly_blocks
 from ledgerlens.jobs.market import MARKET_FEATURES, market_join
 from ledgerlens.operators import eda as X
@@ -42,7 +42,7 @@ def feature_table(t: Tables, market: bool = False) -> DataFrame:
     With `market`, adds the market and calendar columns at the evaluation
     date and the yearly category blocks.
     """
-    clean = clean_of(t)
+    clean = staged_clean(t)
     wide = FT.feature_row(clean, t.consumers())
     if market:
         wide = market_join(wide, t.quotes(), t.events())

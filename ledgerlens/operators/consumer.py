@@ -62,6 +62,9 @@ CATEGORY_PIVOT = ([total_col(c) for c in CATEGORY_CODES] + [std_col(c) for c in
                   + [avg_col(c) for c in CATEGORY_CODES])
 
 
+HOURS = range(24)
+
+
 def _in_window(days: int):
     d = F.to_date("posted_date")
     ev = F.col("evaluation_date")
@@ -108,7 +111,6 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
         F.count_if(w & (F.abs(amt) > 1000)).alias("high_value_transactions"),
         F.count_if(w & (F.abs(amt) < 10)).alias("low_value_transactions"),
         F.avg(F.when(w, F.col("total_balance"))).alias("avg_balance_before_transactions"),
-        F.mode(F.when(w & debit, F.col("hour")), True).alias("peak_spending_hours"),
         F.sum(F.when(w & debit & F.col("weekend"), amt)).alias("w_weekend_debits"),
         F.sum(F.when(w & debit & ~F.col("weekend"), amt)).alias("w_weekday_debits"),
         F.stddev_samp(F.when(w & debit, amt)).alias("spending_variability"),
@@ -121,9 +123,10 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
         F.count_if(w & (cat == OVERDRAFT)).alias("frequent_overdrafts"),
         F.count_if(w & (F.abs(amt) > 500)).alias("large_transactions"),
         F.count_if(cat == PAYCHECK).alias("paycheck_rows"),
-        F.size(F.collect_set(F.when(w, cat))).alias("transaction_diversity"),
         F.count_if(w & (cat == UNEMPLOYMENT)).alias("unemployment_rows"),
     ]
+    # Window debits per hour of day, for the most frequent spending hour.
+    aggs += [F.count_if(w & debit & (F.col("hour") == h)).alias(f"_hour{h}") for h in HOURS]
     aggs += [F.sum(F.when(F.col("season") == s, amt)).alias(f"season{s}") for s in (1, 2, 3, 4)]
     aggs += [F.sum(F.when(cat == c, amt)).alias(total_col(c)) for c in CATEGORY_CODES]
     aggs += [F.stddev_samp(F.when(cat == c, amt)).alias(std_col(c)) for c in CATEGORY_CODES]
@@ -132,7 +135,18 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
     if amount_q25 is not None:
         aggs.append(F.avg((amt < F.lit(amount_q25)).cast("double")).alias("low_value_transactions_ratio"))
 
+    # Every aggregate above is declarative, so the grouping runs as a
+    # code-generated hash aggregation with a map-side partial step. The one
+    # distinct count is a separate aggregation of the window rows, planned
+    # with a single shuffle, and joins back on the grouping key.
     agg = rows.groupBy("consumer_id").agg(*aggs)
+    diversity = (rows.where(w).groupBy("consumer_id")
+                 .agg(F.count_distinct("category").alias("transaction_diversity")))
+    agg = agg.join(diversity, "consumer_id", "left")
+    # Most frequent window-debit hour, the smallest hour on ties; none -> 0.
+    best = F.greatest(*[F.struct(F.col(f"_hour{h}").alias("n"), F.lit(-h).alias("neg_hour"))
+                        for h in HOURS])
+    agg = agg.withColumn("peak_spending_hours", F.when(best["n"] > 0, -best["neg_hour"]))
 
     days_span = F.when(
         F.col("evaluation_date").isNull(), F.lit(1)
@@ -149,6 +163,7 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
         "days_span": days_span,
         "transaction_count": F.col("transactions_count"),
         "peak_spending_hours": F.coalesce(F.col("peak_spending_hours"), F.lit(0)).cast("int"),
+        "transaction_diversity": F.coalesce(F.col("transaction_diversity"), F.lit(0)).cast("int"),
         "weekend_spending_ratio": safe_div("w_weekend_debits", "w_weekday_debits"),
         "weekday_spending_ratio": safe_div("w_weekday_debits", "w_weekend_debits"),
         "high_spending_rate": truth(F.col("w_debits") < -1000),
@@ -163,7 +178,7 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
            for c in CATEGORY_CODES},
     })
     return out.drop("w_weekend_debits", "w_weekday_debits", "w_debits", "paycheck_rows",
-                    "unemployment_rows", "first_posted")
+                    "unemployment_rows", "first_posted", *[f"_hour{h}" for h in HOURS])
 
 
 def day_gaps(ledger: DataFrame, days: int = 90) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import safe_div
+from ledgerlens.session import shared_dir
 
 
 def exact_quantiles(df: DataFrame, wanted: list[tuple[str, float]],
@@ -24,15 +25,21 @@ def exact_quantiles(df: DataFrame, wanted: list[tuple[str, float]],
     driver, a number bounded by the partition count. The driver finds which
     range holds each needed rank; a second pass runs a cumulative count only
     inside those ranges (joined by broadcast of a handful of bounds) and
-    returns just the needed order statistics. All columns share both passes.
+    returns just the needed order statistics. All columns share both passes,
+    and both read the counted values from a checkpoint in the shared folder,
+    so the input plan runs once.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = sorted({c for c, _ in wanted})
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in columns]))
+    # The (column, value, count) table is computed once and cut from its
+    # lineage, so the passes below do not recompute the input plan.
+    shared_dir(spark)
     vals = (df.select(pairs.alias("x")).select("x.*").where(F.col("v").isNotNull())
-            .groupBy("name", "v").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("name", "v").agg(F.count(F.lit(1)).alias("n"))
+            .checkpoint())
     summary = (vals.repartitionByRange(parts, "name", "v")
                .groupBy(F.spark_partition_id().alias("r"), "name")
                .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"))

@@ -7,6 +7,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The consumer aggregate carries about 300 aggregation-buffer fields; Spark's
+# default limit of 100 fields per code-generated stage would run it
+# interpreted, about twice as slow. Spark falls back by itself if a
+# generated method grows too large.
+WIDE_CODEGEN_FIELDS = "1000"
+
 # Settings every job relies on: ANSI arithmetic stays on (ratios use
 # try_divide), adaptive execution re-plans joins and splits skewed partitions,
 # and timestamps carry no zone.
@@ -17,9 +23,16 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.codegen.maxFields": WIDE_CODEGEN_FIELDS,
 }
 
 
+def allow_wide_codegen(spark: SparkSession) -> None:
+    """Raise the code-generation field limit unless the session has set it."""
+    if spark.conf.get("spark.sql.codegen.maxFields", None) is None:
+        spark.conf.set("spark.sql.codegen.maxFields", WIDE_CODEGEN_FIELDS)
+
+
 def get_session(app_name: str = "ledgerlens", master: str | None = None,
                 shuffle_partitions: int | None = None,
                 extra: dict[str, str] | None = None) -> SparkSession:
