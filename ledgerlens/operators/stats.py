@@ -193,3 +193,17 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def ratio(num: str, den: str) -> F.Column:
     return safe_div(num, den)
+
+
+def downcast_doubles(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every double column cast to float (single precision), except `keep`.
+
+    Halves the in-memory and shuffle size of wide numeric feature tables at
+    the cost of precision (about 7 significant digits), so it is opt-in.
+    Columns are chosen from the schema, not by name.
+    """
+    skip = set(keep or [])
+    return df.select(*[
+        F.col(f.name).cast("float").alias(f.name)
+        if f.dataType.typeName() == "double" and f.name not in skip else F.col(f.name)
+        for f in df.schema.fields])

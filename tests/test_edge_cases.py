@@ -14,7 +14,7 @@ from ledgerlens.operators.eda import fixed_histogram
 from ledgerlens.operators.ledger import clean_ledger, latest_per_id, ledger_outcomes
 from ledgerlens.operators.market import clean_quotes, indicators
 from ledgerlens.operators.series import keyed_running_series, lag_in_global_order, running_sums
-from ledgerlens.operators.stats import exact_quantiles, quantiles
+from ledgerlens.operators.stats import downcast_doubles, exact_quantiles, quantiles
 
 TS = dt.datetime
 
@@ -236,3 +236,13 @@ def test_global_lag_and_running_sums_across_ranges(spark):
     for i in range(250):
         total += i % 13
         assert sums[f"c{i:03d}"] == total
+
+
+def test_downcast_doubles_only_touches_double_columns(spark):
+    df = spark.createDataFrame([("a", 1, 0.1, 2.5, None)],
+                               "k string, n int, x double, y double, z double")
+    out = downcast_doubles(df, keep=["y"])
+    assert [f.dataType.typeName() for f in out.schema.fields] == [
+        "string", "integer", "float", "double", "float"]
+    row = out.first()
+    assert row["x"] == pytest.approx(0.1, rel=1e-6) and row["z"] is None and row["k"] == "a"
