@@ -10,11 +10,11 @@ evaluates them in one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
-    flag, log1p_or_zero, row_std2, safe_div, weekday0,
+    finite_or_zero, flag, log1p_or_zero, row_std2, safe_div, weekday0,
 )
 from ledgerlens.operators.consumer import (
     BEHAVIOUR, CATEGORY_PIVOT, DAILY_RATE, SEASONS, SIGN_SPLIT, TRAILING, avg_col,
@@ -238,6 +238,52 @@ TRAILING_ALL = TRAILING
 CATEGORY_FEATURES = [std_col(c) for c in CATEGORY_CODES] + [avg_col(c) for c in CATEGORY_CODES]
 
 
+PER_KEY_SERIES = ["debit_volatility", "credit_volatility", "frequency_stability",
+                  "cumulative_credits", "cumulative_debits", "rolling_avg_credits",
+                  "rolling_avg_debits", "lag1_credit", "lag1_debit", "pct_change_credit",
+                  "pct_change_debit"]
+
+
+def per_key_series(frame: DataFrame, key: str = "consumer_id",
+                   order: str = "evaluation_date") -> DataFrame:
+    """Spread, running, rolling, lag and change measures over the rows of a key.
+
+    Sample deviation of the average debit and credit amounts and of the
+    transactions per day; running sums and 12-row rolling means of the
+    average credit and debit amounts; their previous value and percent
+    change, in `order`. Undefined values (one row, no previous row, previous
+    value 0) are 0. On the consumer feature frame each key has one row, so
+    the deviations, lags and changes are 0 and the sums and means equal the
+    value; the frame is already partitioned by the key, so this adds a sort
+    but no shuffle.
+    """
+    whole = Window.partitionBy(key)
+    ordered = Window.partitionBy(key).orderBy(order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last12 = ordered.rowsBetween(-11, Window.currentRow)
+    ac, ad = F.col("average_credit_amount"), F.col("average_debit_amount")
+
+    def spread(c):
+        return F.coalesce(F.stddev_samp(c).over(whole), F.lit(0.0))
+
+    def change(c):
+        return finite_or_zero(F.try_divide(c, F.lag(c).over(ordered)) - 1)
+
+    return frame.withColumns({
+        "debit_volatility": spread(ad),
+        "credit_volatility": spread(ac),
+        "frequency_stability": spread(F.col("transactions_per_day")),
+        "cumulative_credits": F.sum(ac).over(upto),
+        "cumulative_debits": F.sum(ad).over(upto),
+        "rolling_avg_credits": F.avg(ac).over(last12),
+        "rolling_avg_debits": F.avg(ad).over(last12),
+        "lag1_credit": F.coalesce(F.lag(ac).over(ordered), F.lit(0.0)),
+        "lag1_debit": F.coalesce(F.lag(ad).over(ordered), F.lit(0.0)),
+        "pct_change_credit": change(ac),
+        "pct_change_debit": change(ad),
+    })
+
+
 def feature_row(clean: DataFrame, consumers: DataFrame, days: int = 90,
                 quantile_method: str = "exact") -> DataFrame:
     """Every consumer feature in one wide row per consumer.
@@ -252,13 +298,13 @@ def feature_row(clean: DataFrame, consumers: DataFrame, days: int = 90,
     for build in SCALAR_LAYERS.values():
         layers.update(build())
     wide = wide.withColumns(layers)
-    wide = with_credit_rate_change(wide)
+    wide = per_key_series(with_credit_rate_change(wide))
     keep = (["consumer_id", "evaluation_date"] + [c for c in SIGN_SPLIT]
             + ["days_span", "average_debit_spending", "average_credit_spending",
                "average_transaction_frequency"]
             + CATEGORY_FEATURES + TRAILING + BEHAVIOUR + SEASONS + POPULATION_CV
             + [c for c in layers if c not in ("total_credit", "total_debit")]
-            + ["total_credit", "total_debit", "credit_rate_change"])
+            + ["total_credit", "total_debit", "credit_rate_change"] + PER_KEY_SERIES)
     seen, cols = set(), []
     for c in keep:
         if c not in seen:

@@ -246,3 +246,35 @@ def test_downcast_doubles_only_touches_double_columns(spark):
         "string", "integer", "float", "double", "float"]
     row = out.first()
     assert row["x"] == pytest.approx(0.1, rel=1e-6) and row["z"] is None and row["k"] == "a"
+
+
+def test_per_key_series_on_multi_row_keys_matches_pandas(spark):
+    from ledgerlens.plans.features import PER_KEY_SERIES, per_key_series
+    rnd = random.Random(3)
+    rows = []
+    for k, n in (("A", 15), ("B", 1), ("C", 3)):
+        for i in range(n):
+            credit = 0.0 if (k == "C" and i == 0) else round(rnd.uniform(1, 200), 2)
+            rows.append((k, dt.date(2023, 1, 1) + dt.timedelta(days=i), credit,
+                         -round(rnd.uniform(1, 200), 2), rnd.uniform(0, 3)))
+    df = spark.createDataFrame(rows, "consumer_id string, evaluation_date date, "
+                               "average_credit_amount double, average_debit_amount double, "
+                               "transactions_per_day double")
+    got = per_key_series(df).toPandas().sort_values(["consumer_id", "evaluation_date"])
+    pdf = pd.DataFrame(rows, columns=df.columns).sort_values(["consumer_id", "evaluation_date"])
+    g = pdf.groupby("consumer_id")
+    ac, ad = "average_credit_amount", "average_debit_amount"
+    want = {
+        "debit_volatility": g[ad].transform("std"),
+        "credit_volatility": g[ac].transform("std"),
+        "frequency_stability": g["transactions_per_day"].transform("std"),
+        "cumulative_credits": g[ac].cumsum(), "cumulative_debits": g[ad].cumsum(),
+        "rolling_avg_credits": g[ac].transform(lambda x: x.rolling(12, min_periods=1).mean()),
+        "rolling_avg_debits": g[ad].transform(lambda x: x.rolling(12, min_periods=1).mean()),
+        "lag1_credit": g[ac].shift(1), "lag1_debit": g[ad].shift(1),
+        "pct_change_credit": g[ac].pct_change(), "pct_change_debit": g[ad].pct_change(),
+    }
+    assert set(want) == set(PER_KEY_SERIES)
+    for c, expected in want.items():
+        expected = expected.replace([float("inf"), -float("inf")], 0).fillna(0)
+        assert list(got[c]) == pytest.approx(list(expected), rel=1e-9, abs=1e-9), c
