@@ -298,7 +298,7 @@ def feature_row(clean: DataFrame, consumers: DataFrame, days: int = 90,
     for build in SCALAR_LAYERS.values():
         layers.update(build())
     wide = wide.withColumns(layers)
-    wide = per_key_series(with_credit_rate_change(wide))
+    wide = with_credit_rate_change(per_key_series(wide))
     keep = (["consumer_id", "evaluation_date"] + [c for c in SIGN_SPLIT]
             + ["days_span", "average_debit_spending", "average_credit_spending",
                "average_transaction_frequency"]
