@@ -6,18 +6,42 @@ whole table and returns one row per document, piece or match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.class_model import fit_class_model, score_texts
 from ledgerlens.llm.common import read_table
 from ledgerlens.llm.encoding import tokenizer_file
 from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.quality import fit_quality_model, score_quality
 from ledgerlens.llm.token_store import read_token_store, write_token_store
 from ledgerlens.session import new_output_dir
 
 
+def remainder(parts: int) -> Column:
+    """A fixed part of the documents, by the checksum of their doc_id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; a third of the documents teaches no labels."""
+    docs, held_out = read_table(spark, folder, "documents"), remainder(3) == 1
+    model = fit_quality_model(docs.where(~held_out), read_table(spark, folder, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-based log probability of each document; a seventh is held out of the counts."""
+    docs, held_out = read_table(spark, folder, "documents"), remainder(7) == 2
+    model = fit_class_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
