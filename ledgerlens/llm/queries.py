@@ -14,6 +14,7 @@ from ledgerlens.llm.common import read_table
 from ledgerlens.llm.encoding import tokenizer_file
 from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.mixing import mix_sources
+from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, score_quality
 from ledgerlens.llm.token_store import read_token_store, write_token_store
@@ -76,3 +77,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         joined[0].alias("base_labels"), joined[1].alias("labels"),
         F.when(F.size("phrases") > 0, 1.0)
         .otherwise(F.coalesce(F.array_max("blocks.share"), F.lit(0.0))).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector."""
+    return top_inner_products(read_table(spark, folder, "embeddings"))
