@@ -17,6 +17,7 @@ from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, score_quality
+from ledgerlens.llm.spots import fingerprint, fingerprints, likeness, signatures, with_next
 from ledgerlens.llm.token_store import read_token_store, write_token_store
 from ledgerlens.session import new_output_dir
 
@@ -82,3 +83,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products of every hundredth vector."""
     return top_inner_products(read_table(spark, folder, "embeddings"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How a fingerprint changes when half of a text is replaced by the next document's."""
+    docs = with_next(fingerprints(read_table(spark, folder, "documents")), ["text", "signatures"])
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = docs.withColumn("n_chars", F.char_length("text")).withColumn("edited", F.concat(
+        F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half)))
+    # Kept as a column of its own, since three results use it.
+    edited = edited.withColumn("edited_signatures", F.explode(F.array(signatures(F.col("edited")))))
+    return edited.select(
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("signatures")).alias("fingerprint"),
+        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
