@@ -52,3 +52,14 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     """The ranges flat[start : start + length], one after another."""
     before = np.cumsum(lengths) - lengths
     return flat[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
+
+
+def maybe_in(rows: DataFrame, keys: DataFrame, name: str, slots: int = 1 << 20) -> DataFrame:
+    """Rows whose column `name` may hold one of the keys; an exact join is to follow.
+
+    Keys are hashed into a fixed number of slots, so what is broadcast has a
+    bound. When most slots are taken, most rows pass.
+    """
+    slot = F.pmod(F.xxhash64(name), F.lit(slots))
+    taken = keys.select(slot.alias("slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("slot"), "left_semi")

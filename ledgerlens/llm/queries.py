@@ -17,6 +17,7 @@ from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, score_quality
+from ledgerlens.llm.similar import similar_groups
 from ledgerlens.llm.spots import fingerprint, fingerprints, likeness, signatures, with_next
 from ledgerlens.llm.token_store import read_token_store, write_token_store
 from ledgerlens.session import new_output_dir
@@ -99,3 +100,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document's shingle set and the group of near duplicates it is in."""
+    groups = similar_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
