@@ -189,3 +189,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                                       names=["doc_id", "score"])
 
     return texts_of(docs).mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose score is at least `least`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).fill_null("")
+            for first, last in slices(texts, 2_000_000):
+                yield batch[first:last].filter(pa.array(shared.value.score(texts[first:last]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

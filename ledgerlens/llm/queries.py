@@ -17,6 +17,7 @@ from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, score_quality
+from ledgerlens.llm.repeats import text_key, texts_without_repeats
 from ledgerlens.llm.similar import similar_groups
 from ledgerlens.llm.spots import fingerprint, fingerprints, likeness, signatures, with_next
 from ledgerlens.llm.token_store import read_token_store, write_token_store
@@ -106,3 +107,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Size of each document's shingle set and the group of near duplicates it is in."""
     groups = similar_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document loses because 400 bytes around them repeat somewhere."""
+    docs = read_table(spark, folder, "documents")
+    left = texts_without_repeats(docs).select("key", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha256"))
+    own = docs.select("doc_id", text_key().alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+                      .alias("n_bytes"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("whole"))
+    none = F.lit(0).cast("long")
+    return own.join(left, "key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("sha256", "whole").alias("kept_sha256"))

@@ -49,7 +49,8 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each text starts, with the end."""
     _, offsets, data = texts.buffers()
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
+    kind = np.int64 if wide else np.int32
     at = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     return (bytes(data[int(at[0]):int(at[-1])]) if data else b""), at - at[0]
 
