@@ -72,7 +72,7 @@ def count_bigrams(docs: DataFrame, known: np.ndarray, units: np.ndarray, size: i
     def count(batches):
         total = np.zeros(size * size, np.int64)
         for batch in batches:
-            for first, last in slices(batch.column(0), 4_000_000):
+            for first, last in slices(batch.column(0)):
                 words, _ = tokens_of(batch.column(0)[first:last])
                 # A text starts after an end, so the texts of a slice can follow each other.
                 unit = np.append(size - 1, look_up(known, units, words, size - 2))
@@ -185,7 +185,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     def score(batches):
         words, counts, classes, emission, transition = shared.value
         for batch in batches:
-            for first, last in slices(batch.column(1), 4_000_000):
+            for first, last in slices(batch.column(1)):
                 tokens, starts = tokens_of(batch.column(1)[first:last])
                 place = look_up(words, np.arange(len(words)), tokens, -1)
                 rare = place < 0

@@ -55,7 +55,7 @@ def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     def count(batches):
         total = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
-            for first, last in slices(batch.column(0), 4_000_000):
+            for first, last in slices(batch.column(0)):
                 found = hashed_words(batch.column(0)[first:last], PLAIN_WORDS)[0]
                 at = np.minimum(np.searchsorted(vocabulary, found), len(vocabulary) - 1)
                 total += np.bincount(at[vocabulary[at] == found], minlength=len(vocabulary))
@@ -127,7 +127,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     def scan(batches):
         for batch in batches:
-            for begin, end in slices(batch.column(1), 4_000_000):
+            for begin, end in slices(batch.column(1)):
                 found, first = hashed_words(batch.column(1)[begin:end], PLAIN_WORDS)
                 places, blocks = [[] for _ in first[1:]], [[] for _ in first[1:]]
                 for label, phrase in sought:

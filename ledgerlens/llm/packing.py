@@ -104,7 +104,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for first, last in slices(texts):
+            for first, last in slices(texts, 16_000_000):
                 encoded = encoder(tokenizer_path).encode(texts[first:last])
                 for doc_id, ids in zip(doc_ids[first:last], encoded, strict=True):
                     packer.add(doc_id, np.concatenate([ids, end]))

@@ -183,7 +183,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for first, last in slices(batch.column(1), 2_000_000):
+            for first, last in slices(batch.column(1)):
                 yield pa.record_batch([batch.column(0)[first:last],
                                        pa.array(shared.value.score(batch.column(1)[first:last]), pa.float64())],
                                       names=["doc_id", "score"])
@@ -198,7 +198,7 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataF
     def keep(batches):
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).fill_null("")
-            for first, last in slices(texts, 2_000_000):
+            for first, last in slices(texts):
                 yield batch[first:last].filter(pa.array(shared.value.score(texts[first:last]) >= least))
 
     return docs.mapInArrow(keep, docs.schema)

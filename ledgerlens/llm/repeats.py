@@ -30,15 +30,16 @@ SHARD_BYTES = 16_000_000
 
 
 def find_anchors(data: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(text, k-gram hash, anchor, first and last window start) for each run of windows with one anchor.
+    """Each run of windows with one anchor: (text, k-gram hash, content hash, anchor, first and last window start).
 
-    Positions count from the start of the text.
+    Positions count from the start of the text. Runs with equal content hashes
+    have the same bytes and the anchor in the same place.
     """
     size = length // 4
     raw = np.frombuffer(data, np.uint8)
     windows = np.maximum(np.diff(at) - length + 1, 0)
     if not windows.sum():
-        return tuple(np.empty(0, np.int64) for _ in range(5))
+        return tuple(np.empty(0, np.int64) for _ in range(6))
     forward, backward = powers(1 << max(20, len(raw).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((raw + np.uint64(1)) * forward[:len(raw)], out=sums[1:])
@@ -56,8 +57,11 @@ def find_anchors(data: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray,
     anchor = (np.minimum(behind[start], ahead[start + span - 1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
     last = np.append(first[1:], len(text)) - 1
-    text, begin = text[first], at[text[first]]
-    return text, hashes[anchor[first]].view(np.int64), anchor[first] - begin, start[first] - begin, start[last] - begin
+    text, anchor, first, last = text[first], anchor[first], start[first], start[last]
+    content = mixed((sums[last + length] - sums[first]) * backward[first])
+    content = mixed(content + ((anchor - first) * length * 2 + last - first).astype(np.uint64))
+    begin = at[text]
+    return (text, hashes[anchor].view(np.int64), content.view(np.int64), anchor - begin, first - begin, last - begin)
 
 
 class RangeMinimum:
@@ -160,19 +164,18 @@ def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def anchor_rows(texts: DataFrame, length: int) -> DataFrame:
-    """gram, key, anchor, first and last of every text's anchors."""
+    """gram, content, key, anchor, first and last of every text's anchors."""
 
     def find(batches):
         for batch in batches:
-            for a, b in slices(batch.column(1), 4_000_000):
+            for a, b in slices(batch.column(1)):
                 data, at = text_bytes(batch.column(1)[a:b])
-                text, gram, *places = find_anchors(data, at, length)
-                yield pa.record_batch([pa.array(gram), batch.column(0)[a:b].take(pa.array(text)),
-                                       *[pa.array(p) for p in places]],
-                                      names=["gram", "key", "anchor", "first", "last"])
+                text, *values = find_anchors(data, at, length)
+                yield pa.record_batch([batch.column(0)[a:b].take(pa.array(text)), *[pa.array(v) for v in values]],
+                                      names=["key", "gram", "content", "anchor", "first", "last"])
 
     return texts.select("key", "text").mapInArrow(
-        find, "gram long, key long, anchor long, first long, last long")
+        find, "key long, gram long, content long, anchor long, first long, last long")
 
 
 def contexts_of(texts: DataFrame, length: int) -> DataFrame:
@@ -246,13 +249,22 @@ def texts_without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     copied = checkpointed(copied.select("key", F.lit(b"").alias("kept"), F.col("size").cast("long").alias("n_removed"),
                                         F.lit(1).cast("long").alias("n_spans")))
     anchors = checkpointed(anchor_rows(texts, length))
-    place = F.struct("key", "anchor")
-    shared = anchors.groupBy("gram").agg(F.min(place).alias("low"), F.max(place).alias("high")) \
-        .where("low <> high").select("gram")
-    spots = checkpointed(anchors.join(shared, "gram").groupBy("key").agg(
-        F.collect_set(F.struct("gram", "anchor", "first", "last")).alias("spots")))
+    # Runs with the same content repeat as a whole. One of them stands for all in the search.
+    places = ["key", "anchor", "first", "last"]
+    contents = checkpointed(anchors.groupBy("gram", "content").agg(
+        *[F.first(c).alias(c) for c in places],
+        ((F.min("key") != F.max("key")) | (F.min("anchor") != F.max("anchor"))).alias("again")))
+    equal = anchors.join(contents.where("again").select("gram", "content"), ["gram", "content"], "left_semi") \
+        .select("key", F.col("first").alias("start"), (F.col("last") + length).alias("stop")).distinct()
+    shared = contents.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    spots = contents.join(shared, "gram").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "anchor", "first", "last")).alias("spots"))
+    spots = checkpointed(spots.join(equal.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("equal")),
+                                    "key", "full"))
     wanted = checkpointed(maybe_in(texts, spots, "key").dropDuplicates(["key"]).join(spots, "key"))
-    spans = repeated_spans(contexts_of(wanted, length), length).groupBy("key").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
-    once = wanted.select("key", "text").join(copied, "key", "left_anti")
-    return without_spans(once.join(spans, "key")).union(copied)
+    spans = repeated_spans(contexts_of(wanted.where("spots is not null"), length), length).groupBy("key").agg(
+        F.collect_list(F.struct("start", "stop")).alias("found"))
+    none = F.array().cast("array<struct<start: bigint, stop: bigint>>")
+    once = wanted.select("key", "text", "equal").join(copied, "key", "left_anti").join(spans, "key", "left")
+    once = once.withColumn("spans", F.concat(F.coalesce("equal", none), F.coalesce("found", none)))
+    return without_spans(once.where(F.size("spans") > 0)).union(copied)

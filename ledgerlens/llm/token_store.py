@@ -131,7 +131,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         doc_ids, waiting, size = [], [], 0
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for first, last in slices(texts):
+            for first, last in slices(texts, 16_000_000):
                 encoded = encoder(tokenizer_path).encode(texts[first:last])
                 for doc_id, tokens in zip(ids[first:last], encoded, strict=True):
                     doc_ids.append(doc_id)
