@@ -42,7 +42,8 @@ def shingle_sets(texts: pa.Array, width: int, common: np.ndarray | None = None)
     grams = np.zeros(len(words), np.uint64)
     for i in range(width):
         part = words[i:]
-        grams[:len(part)] = mixed(grams[:len(part)] * np.uint64(31) + part)
+        grams[:len(part)] += part * np.uint64(2 * i + 3)
+    grams = mixed(grams)
     short = np.flatnonzero((count > 0) & (count < width))
     for text in short:
         value = np.array([count[text]], np.uint64)
@@ -70,15 +71,15 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Sorted shingles that a fixed share of all texts have.
 
     There are at most a mean text's shingles divided by that share. Counts
-    start at two in a slice of texts, so a few may be missed; that costs time, not links.
+    start at two in a batch of texts, so a few may be missed; that costs time, not links.
     """
 
     def count(batches):
         for batch in batches:
-            for first, last in slices(batch.column(0)):
-                grams, n = np.unique(shingle_sets(batch.column(0)[first:last], width)[0], return_counts=True)
-                yield pa.record_batch([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1])],
-                                      names=["gram", "n"])
+            texts = batch.column(0)
+            sets = [shingle_sets(texts[first:last], width)[0] for first, last in slices(texts)]
+            grams, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+            yield pa.record_batch([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["gram", "n"])
 
     least = max(3, docs.count() * COMMON_SHARE)
     found = (docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram")
@@ -98,7 +99,7 @@ def with_sets(docs: DataFrame, width: int, common: np.ndarray, share: float | No
     def build(batches):
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            for first, last in slices(texts, 8_000_000):
+            for first, last in slices(texts):
                 grams, at = shingle_sets(texts[first:last], width, shared.value)
                 size = np.diff(at)
                 sums = np.append(np.uint64(0), np.cumsum(mixed(grams), dtype=np.uint64))
