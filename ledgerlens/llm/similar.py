@@ -4,7 +4,8 @@ Texts and their shingles form a sparse matrix. Its product with its transpose
 counts the shingles that two texts share. Only a few columns are needed to
 find all links: if two texts are similar enough, they share one of the first
 few shingles of each in a common order (the prefix), and how many of these they
-share bounds what they can share in all. Shingles of many texts come last in
+share bounds what they can share in all. Texts that share too few of them with
+all others together are left out first. Shingles of many texts come last in
 that order, so they seldom lie in a prefix.
 
 The product is taken in two steps, since a large group of near copies would
@@ -19,13 +20,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import checkpointed, maybe_in, slices, texts_of
+from ledgerlens.llm.common import checkpointed, gather, maybe_in, slices, texts_of
 from ledgerlens.llm.graph import components
 from ledgerlens.llm.words import hashed_words, mixed
 
+# The prefix is longer than needed to find a link by this share of a text's
+# shingles, so similar texts have at least that share of them in common there.
+MARGIN = 0.1
 # Shingles in at least this share of all texts come last in the common order.
 COMMON_SHARE = 1 / 5000
 COMMON = np.uint64(1 << 62)
@@ -87,11 +91,10 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(found["gram"].to_numpy().astype(np.int64).view(np.uint64))
 
 
-def with_sets(docs: DataFrame, width: int, common: np.ndarray, share: float | None) -> DataFrame:
-    """key, row (hash of the shingle set), size, last and shingles of each text.
+def with_sets(docs: DataFrame, width: int, common: np.ndarray, rest: float) -> DataFrame:
+    """row (hash of the shingle set), size, last and shingles of each text, beside its other columns.
 
-    `shingles` holds the prefix for similarities from `share` on, or the whole
-    set, and `last` its last shingle.
+    `shingles` is the set's prefix, beyond which less than the share `rest` of it lies, and `last` ends the prefix.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
     others = [c for c in docs.columns if c != "text"]
@@ -104,8 +107,7 @@ def with_sets(docs: DataFrame, width: int, common: np.ndarray, share: float | No
                 size = np.diff(at)
                 sums = np.append(np.uint64(0), np.cumsum(mixed(grams), dtype=np.uint64))
                 row = mixed(sums[at[1:]] - sums[at[:-1]] + size.astype(np.uint64))
-                taken = size if share is None else np.where(
-                    size > 0, size - np.ceil(share * size - 1e-9).astype(np.int64) + 1, 0)
+                taken = np.where(size > 0, np.minimum(size, size - beyond(np, size, rest).astype(np.int64)), 0)
                 ends = np.append(0, np.cumsum(taken))
                 inside = np.arange(ends[-1]) + np.repeat(at[:-1] - ends[:-1], taken)
                 part = grams[inside].view(np.int64)
@@ -121,74 +123,76 @@ def with_sets(docs: DataFrame, width: int, common: np.ndarray, share: float | No
         build, f"{kept}, row long, size long, last long, shingles array<long>")
 
 
-def reaches(common: Column, size: Column, other: Column, share: float) -> Column:
+def beyond(functions, size, rest: float):
+    """Shingles after the prefix of a set of this size, with functions of numpy or Spark."""
+    return functions.ceil(size * rest - 1e-9) - (1 if rest else 0)
+
+
+def reaches(common, size, other, share: float):
     """Whether `common` shared shingles make a Jaccard similarity of at least `share`."""
     return common * (1 + share) >= share * (size + other) - 1e-6
 
 
-class Columns:
-    """Sparse product of the rows of one column, between rows of different components."""
-
-    def __init__(self, share: float):
-        self.share = share
-
-    def pairs(self, gram: int, rows: np.ndarray, parts: np.ndarray, sizes: np.ndarray, lasts: np.ndarray,
-              shingles: list[np.ndarray]) -> list[tuple[int, int]]:
-        """Pairs that may reach the similarity, each only in the first column that it shares."""
-        lengths = np.array([len(s) for s in shingles])
-        owner = np.repeat(np.arange(len(rows)), lengths)
-        names, code = np.unique(np.concatenate(shingles), return_inverse=True)
-        by_gram = owner[np.argsort(code, kind="stable")]
-        ends = np.cumsum(np.bincount(code, minlength=len(names)))
-        begins = np.append(0, ends[:-1])
-        starts = np.cumsum(lengths) - lengths
-        kinds, kind, n = np.unique(parts, return_inverse=True, return_counts=True)
-        # Rows of the largest component meet the others from the others' side.
-        largest = int(np.argmax(n))
-        beyond = sizes - (sizes - np.ceil(self.share * sizes - 1e-9) + 1)
-        found = []
-        for i in np.flatnonzero(kind != largest):
-            own = code[starts[i]:starts[i] + lengths[i]]
-            overlap = np.bincount(np.concatenate([by_gram[begins[g]:ends[g]] for g in own]), minlength=len(rows))
-            most = overlap + np.where(lasts < lasts[i], beyond, beyond[i])
-            most = np.minimum(most, np.minimum(sizes, sizes[i]))
-            fits = (kind != kind[i]) & ((kind == largest) | (np.arange(len(rows)) > i)) & (
-                most * (1 + self.share) >= self.share * (sizes + sizes[i]) - 1e-6)
-            for j in np.flatnonzero(fits):
-                if np.intersect1d(shingles[i], shingles[j], assume_unique=True)[0] == gram:
-                    found.append((int(rows[i]), int(rows[j])))
-        return found
-
-
-def cross_pairs(entries: DataFrame, share: float) -> DataFrame:
-    """Pairs (a, b) of rows that share a column, belong to different components and may be similar."""
+def block_pairs(parts: np.ndarray, sizes: np.ndarray, lasts: np.ndarray, flat: np.ndarray, ends: np.ndarray,
+                share: float):
+    """(i, j) of rows of different components that may be similar: the sparse product of a block's rows.
+
+    Row i has the shingles flat[ends[i - 1]:ends[i]].
+    """
+    lengths = np.diff(ends, prepend=0)
+    code, n = np.unique(flat, return_inverse=True, return_counts=True)[1:]
+    holders = np.repeat(np.arange(len(parts)), lengths)[np.argsort(code, kind="stable")]
+    begins = np.cumsum(n) - n
+    kind, members = np.unique(parts, return_inverse=True, return_counts=True)[1:]
+    # Rows of the largest component meet the others from the others' side.
+    in_largest = kind == np.argmax(members)
+    later = beyond(np, sizes, share - MARGIN)
+    for i in np.flatnonzero(~in_largest):
+        own = code[ends[i] - lengths[i]:ends[i]]
+        own = own[n[own] > 1]
+        overlap = np.bincount(gather(holders, begins[own], n[own]), minlength=len(parts))
+        near = np.flatnonzero(overlap)
+        near = near[(parts[near] != parts[i]) & (in_largest[near] | (near > i))]
+        most = overlap[near] + np.where(lasts[near] < lasts[i], later[near], later[i])
+        most = np.minimum(most, np.minimum(sizes[near], sizes[i]))
+        for j in near[reaches(most, sizes[near], sizes[i], share)]:
+            yield i, j
+
+
+def cross_pairs(rows: DataFrame, share: float) -> DataFrame:
+    """Pairs (a, b) of rows that share a column, belong to different components and may be similar.
+
+    Columns are dealt into blocks, more for larger data. A row
+    goes once to each block that holds one of its columns.
+    """
+    blocks = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
 
     def multiply(batches):
-        columns, waiting = Columns(share), []
+        waiting = []
         for batch in batches:
             waiting.append(batch)
-            table = pa.Table.from_batches(waiting)
-            grams = table["gram"].to_numpy()
-            cuts = np.flatnonzero(np.diff(grams)) + 1
-            if len(cuts):
-                yield product(columns, table.slice(0, int(cuts[-1])))
+            cuts = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
+            if len(cuts) or (len(waiting) > 1 and waiting[-2]["block"][-1] != batch["block"][0]):
+                table = pa.Table.from_batches(waiting)
+                cuts = np.flatnonzero(np.diff(table["block"].to_numpy())) + 1
+                for a, b in zip(np.append(0, cuts[:-1]), cuts, strict=True):
+                    yield product(table.slice(a, b - a))
                 waiting = table.slice(int(cuts[-1])).to_batches()
         if waiting:
-            yield product(columns, pa.Table.from_batches(waiting))
+            yield product(pa.Table.from_batches(waiting))
 
-    def product(columns: Columns, table: pa.Table) -> pa.RecordBatch:
-        grams, rows, parts, sizes, lasts = (
-            table[c].to_numpy() for c in ("gram", "row", "part", "size", "last"))
+    def product(table: pa.Table) -> pa.RecordBatch:
+        block, row, part, size, last = (table[c].to_numpy() for c in ("block", "row", "part", "size", "last"))
         lists = table["shingles"].combine_chunks()
-        flat, at = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-        cuts = np.append(np.flatnonzero(np.diff(grams, prepend=grams[0] - 1)), len(grams))
-        found = []
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            found += columns.pairs(grams[a], rows[a:b], parts[a:b], sizes[a:b], lasts[a:b],
-                                   [flat[at[i]:at[i + 1]] for i in range(a, b)])
+        flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+        shingles = np.split(flat, ends[:-1])
+        # Only the block of the first shingle that two rows share reports them.
+        found = [(row[i], row[j]) for i, j in block_pairs(part, size, last, flat, ends, share)
+                 if np.intersect1d(shingles[i], shingles[j], assume_unique=True)[0] % blocks == block[0]]
         return pa.record_batch([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return (entries.repartition("gram").sortWithinPartitions("gram")
+    dealt = rows.withColumn("block", F.explode(F.array_distinct(F.transform("shingles", lambda g: g % blocks))))
+    return (dealt.repartition(blocks, "block").sortWithinPartitions("block")
             .mapInArrow(multiply, "a long, b long").distinct())
 
 
@@ -204,7 +208,7 @@ def similar_groups(docs: DataFrame, width: int = 5, share: float = 0.8) -> DataF
     """
     docs = texts_of(docs).withColumn("key", F.xxhash64("text"))
     common = common_shingles(docs, width)
-    sets = checkpointed(with_sets(docs, width, common, share))
+    sets = checkpointed(with_sets(docs, width, common, share - MARGIN))
     rows = sets.where("size > 0").dropDuplicates(["row"])
     of_column = Window.partitionBy("gram")
     entries = checkpointed(
@@ -212,27 +216,27 @@ def similar_groups(docs: DataFrame, width: int = 5, share: float = 0.8) -> DataF
         .withColumn("others", F.count("*").over(of_column) - 1).where("others > 0"))
     known = checkpointed(
         entries.groupBy("row").agg(F.sum("others").alias("weight"), F.array_sort(F.collect_list("gram")).alias("shingles"))
-        .join(rows.select("row", "size", "last", "key"), "row"))
+        .join(rows.select("row", "size", "last", "key"), "row").where(F.size("shingles") >= F.col("size") * MARGIN - 1e-6))
+    entries = checkpointed(entries.join(known.select("row", "weight"), "row").drop("others"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose whole sets are similar."""
         sides = [known.select(*[F.col(c).alias(f"{c}_{s}") for c in known.columns]) for s in "ab"]
         both = pairs.join(sides[0], F.col("a") == F.col("row_a")).join(sides[1], F.col("b") == F.col("row_b"))
-        beyond = [F.ceil(F.col(f"size_{s}") * share - 1e-9) - 1 for s in "ab"]
+        later = [beyond(F, F.col(f"size_{s}"), share - MARGIN) for s in "ab"]
         most = F.size(F.array_intersect("shingles_a", "shingles_b")) + F.when(
-            F.col("last_a") < F.col("last_b"), beyond[0]).otherwise(beyond[1])
+            F.col("last_a") < F.col("last_b"), later[0]).otherwise(later[1])
         both = checkpointed(both.where(reaches(F.least(most, "size_a", "size_b"), F.col("size_a"), F.col("size_b"), share))
                             .select("a", "b", "key_a", "key_b"))
         keys = both.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
         texts = maybe_in(docs.select("key", "text"), keys, "key").join(keys, "key").dropDuplicates(["key"])
-        whole = checkpointed(with_sets(texts, width, common, None).select("key", "shingles"))
+        whole = checkpointed(with_sets(texts, width, common, 0.0).select("key", "shingles"))
         left, right = (whole.select(F.col("key").alias(f"key_{s}"), F.col("shingles").alias(s * 2)) for s in "ab")
         shared = F.size(F.array_intersect("aa", "bb"))
         return both.join(left, "key_a").join(right, "key_b").where(
             reaches(shared, F.size("aa"), F.size("bb"), share)).select("a", "b")
 
-    centre = (entries.join(known.select("row", "weight"), "row").groupBy("gram")
-              .agg(F.max(F.struct("weight", "row"))["row"].alias("centre")))
+    centre = entries.groupBy("gram").agg(F.max(F.struct("weight", "row"))["row"].alias("centre"))
     stars = components(linked(
         entries.join(centre, "gram").where("row <> centre")
         .select(F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b")).distinct()))
@@ -240,8 +244,9 @@ def similar_groups(docs: DataFrame, width: int = 5, share: float = 0.8) -> DataF
         "gram", "row", F.coalesce("label", "row").alias("part"))
     open_columns = placed.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")) \
         .where("low <> high").select("gram")
-    others = linked(cross_pairs(
-        placed.join(open_columns, "gram").join(known.select("row", "size", "last", "shingles"), "row"), share))
+    still_open = placed.join(open_columns, "gram").groupBy("row").agg(
+        F.first("part").alias("part"), F.array_sort(F.collect_list("gram")).alias("shingles"))
+    others = linked(cross_pairs(still_open.join(known.select("row", "size", "last"), "row"), share))
     groups = components(others.union(stars.select("node", "label"))).withColumnRenamed("node", "row")
 
     ids = sets.where("size > 0").groupBy("row").agg(F.min("doc_id").alias("least"))
