@@ -78,7 +78,7 @@ def product_of(consumer_id: str | Column) -> Column:
 
 def normalized_id(c: str | Column) -> Column:
     """Consumer id compared ignoring case and surrounding white space."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
 
 
 def unit_hash(seed: int, key: str | Column) -> Column:

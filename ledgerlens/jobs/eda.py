@@ -329,7 +329,8 @@ BALANCE_BINS_SQL = """
 WITH r AS (SELECT min(total_balance) AS lo, max(total_balance) AS hi FROM ledger_consumers)
 SELECT masked_consumer_id, total_balance,
   CAST(CASE WHEN hi = lo THEN 1
-       ELSE least(greatest(ceil((total_balance - lo) / ((hi - lo) / 4)), 1), 4) END AS INTEGER) AS bin
+       ELSE least(greatest(1 + (total_balance > lo + 1 * (hi - lo) / 4)::INT + (total_balance > lo + 2 * (hi - lo) / 4)::INT
+            + (total_balance > lo + 3 * (hi - lo) / 4)::INT, 1), 4) END AS INTEGER) AS bin
 FROM ledger_consumers, r WHERE total_balance IS NOT NULL
 """
 

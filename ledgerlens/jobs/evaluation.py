@@ -24,9 +24,11 @@ def score_auc(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION)
     """Exact ROC-AUC of one model version's latest scores against labels."""
     t = tables(spark, folder)
     pairs = E.scored_pairs(t.scores(), t.consumers(), version, need_pred=False)
-    return E.auc(pairs, ["model_version"]).select(
-        F.coalesce(F.col("model_version"), F.lit(version)).alias("model_version"),
-        "auc", "positives", "negatives")
+    # A version without pairs has a row too.
+    found = spark.range(1).select(F.lit(version).alias("model_version")).join(
+        E.auc(pairs, ["model_version"]), "model_version", "left")
+    return found.select("model_version", "auc", *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("positives", "negatives")])
 
 
 def auc_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +38,10 @@ def auc_by_model_version(spark: SparkSession, folder: str) -> DataFrame:
     aucs = E.auc(pairs, ["model_version"])
     acc = (pairs.where(F.col("pred").isNotNull()).groupBy("model_version")
            .agg(F.avg((F.col("pred") == F.col("label")).cast("double")).alias("accuracy")))
-    return (aucs.join(acc, "model_version", "left")
+    versions = t.scores().select("model_version").where("model_version is not null").distinct()
+    return (versions.join(aucs, "model_version", "left").join(acc, "model_version", "left")
             .select("model_version", "auc", "accuracy",
-                    (F.col("positives") + F.col("negatives")).alias("n_pairs")))
+                    F.coalesce(F.col("positives") + F.col("negatives"), F.lit(0)).cast("long").alias("n_pairs")))
 
 
 def _pairs(spark, folder, version):

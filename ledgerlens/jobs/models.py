@@ -288,12 +288,10 @@ def baseline_rows(spark: SparkSession, t: Tables) -> tuple[DataFrame, list[str]]
         F.count_if(amt > 0).cast("double").alias("n_credits"),
         F.coalesce(F.avg(F.when(amt < 0, amt)), F.lit(0.0)).alias("mean_debit"),
         F.count_if(amt < 0).cast("double").alias("n_debits"))
-    products = X.dense_codes(built.withColumn("prefix", F.substring("consumer_id", 1, 2)),
-                             "prefix", "product_code")
+    products = X.dense_codes(built, "product", "product_code")
     sampled = X.hash_sample(built, "masked_transaction_id", 0.1, MD.SPLIT_SEED)
     rows = (X.joined_back(sampled, per, "consumer_id")
-            .withColumn("prefix", F.substring("consumer_id", 1, 2))
-            .join(F.broadcast(products), "prefix", "left"))
+            .join(F.broadcast(products), "product", "left"))
     date_parts = {
         "posted_date_year": F.year("posted_date"), "posted_date_month": F.month("posted_date"),
         "posted_date_day": F.dayofmonth("posted_date"),

@@ -163,7 +163,7 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
         "days_span": days_span,
         "transaction_count": F.col("transactions_count"),
         "peak_spending_hours": F.coalesce(F.col("peak_spending_hours"), F.lit(0)).cast("int"),
-        "transaction_diversity": F.coalesce(F.col("transaction_diversity"), F.lit(0)).cast("int"),
+        "transaction_diversity": F.coalesce(F.col("transaction_diversity"), F.lit(0)).cast("long"),
         "weekend_spending_ratio": safe_div("w_weekend_debits", "w_weekday_debits"),
         "weekday_spending_ratio": safe_div("w_weekday_debits", "w_weekend_debits"),
         "high_spending_rate": truth(F.col("w_debits") < -1000),

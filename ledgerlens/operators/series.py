@@ -38,19 +38,15 @@ def lag_in_global_order(df: DataFrame, order_col: str, value_col: str, out_col:
             .drop("_range", "_prev", "_first", "_carry"))
 
 
-def ewma_expr(value_col: str, order_col: str, alpha: float, horizon: int = 400) -> F.Column:
+def ewma_expr(value_col: str, order_col: str, alpha: float) -> F.Column:
     """Exponentially weighted mean, y_t = (1-alpha) y_{t-1} + alpha x_t, y_0 = x_0.
 
-    Evaluated over the last `horizon` rows of a row-ordered window, folding
-    from the oldest value. Once the window no longer reaches the first row,
-    the start value's weight is (1-alpha)^horizon (below 1e-34 for alpha =
-    2/11 and 400 rows), so the result equals the full recursion in double
-    precision while each row only reads a bounded frame.
+    Nulls are skipped: the mean stays as it was, and is null before the first
+    value. Each row folds all values before it, which suits a series of days.
     """
-    w = Window.orderBy(order_col).rowsBetween(-(horizon - 1), 0)
+    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     values = F.collect_list(F.col(value_col)).over(w)
-    return F.aggregate(F.slice(values, 2, horizon), F.element_at(values, 1),
-                       lambda acc, x: acc * (1 - alpha) + x * alpha)
+    return F.aggregate(values, F.get(values, F.lit(0)), lambda acc, x: acc * (1 - alpha) + x * alpha)
 
 
 def running_sums(df: DataFrame, keys: list[str], order_cols: list[str],

@@ -159,10 +159,10 @@ def equal_width_bins(df: DataFrame, column: str, bins: int = 4, out: str = "bin"
     """
     c = F.col(column)
     rng = df.where(c.isNotNull()).agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    raw = F.ceil((c - F.col("_lo")) / width).cast("int")
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
+    edges = [F.col("_lo") + k * (F.col("_hi") - F.col("_lo")) / bins for k in range(1, bins)]
+    b = F.lit(1)
+    for edge in edges:
+        b = b + (c > edge).cast("int")
     return (df.where(c.isNotNull()).crossJoin(F.broadcast(rng))
             .withColumn(out, b).drop("_lo", "_hi"))
 

@@ -278,3 +278,30 @@ def test_per_key_series_on_multi_row_keys_matches_pandas(spark):
     for c, expected in want.items():
         expected = expected.replace([float("inf"), -float("inf")], 0).fillna(0)
         assert list(got[c]) == pytest.approx(list(expected), rel=1e-9, abs=1e-9), c
+
+
+def test_exponential_mean_uses_every_value_and_skips_nulls(spark):
+    from ledgerlens.operators.series import ewma_expr
+
+    values = [None, 5.0, None] + [float(i % 7) for i in range(1200)]
+    rows = spark.createDataFrame(list(enumerate(values)), "day int, x double")
+    found = [r.y for r in rows.select("day", ewma_expr("x", "day", 0.001).alias("y")).orderBy("day").collect()]
+    mean = None
+    for value, y in zip(values, found, strict=True):
+        mean = value if mean is None else mean if value is None else mean * 0.999 + value * 0.001
+        assert y == mean or abs(y - mean) < 1e-9
+
+
+def test_value_on_an_inner_edge_goes_to_the_lower_bin(spark):
+    from ledgerlens.operators.stats import equal_width_bins
+
+    rows = spark.createDataFrame([(-3816.89,), (45550.03,), (33208.30,)], "v double")
+    assert {r.v: r.b for r in equal_width_bins(rows, "v", 4, "b").collect()} == {
+        -3816.89: 1, 45550.03: 4, 33208.30: 3}
+
+
+def test_ids_match_whatever_white_space_surrounds_them(spark):
+    from ledgerlens.functions.expressions import normalized_id
+
+    rows = spark.createDataFrame([("\tc01a \n",)], "id string")
+    assert rows.select(normalized_id("id")).first()[0] == "C01A"
