@@ -50,15 +50,20 @@ class QualityModel:
 
 
 def cased_and_shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and of their shapes, and the first word of each text."""
-    data, at = text_bytes(texts)
-    words, first = hash_words(data.translate(CASED_WORDS), at)
-    shapes = hash_words(data.translate(SHAPES), at)[0]
-    again = np.append(False, words[1:] == words[:-1])
-    again[first[:-1][first[:-1] < len(words)]] = False
-    words[again] = REPEATED
-    shapes[again] = REPEATED
-    return words & ~SHAPE, shapes | SHAPE, first
+    """Hashes of all words and of their shapes, and the first word of each text, with the end."""
+    parts, first = [(np.empty(0, np.uint64),) * 2], [np.zeros(1, np.int64)]
+    for start, stop in slices(texts):
+        data, at = text_bytes(texts[start:stop])
+        words, begins = hash_words(data.translate(CASED_WORDS), at)
+        shapes = hash_words(data.translate(SHAPES), at)[0]
+        again = np.append(False, words[1:] == words[:-1])[:len(words)]
+        again[begins[:-1][begins[:-1] < len(words)]] = False
+        words[again] = REPEATED
+        shapes[again] = REPEATED
+        parts.append((words & ~SHAPE, shapes | SHAPE))
+        first.append(first[-1][-1] + begins[1:])
+    words, shapes = (np.concatenate(p) for p in zip(*parts, strict=True))
+    return words, shapes, np.concatenate(first)
 
 
 def word_ids(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
