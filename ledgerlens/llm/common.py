@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,6 +56,18 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return flat[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers stay alive after a task, and what they keep is missing in
+    the executor when the next stage runs.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def maybe_in(rows: DataFrame, keys: DataFrame, name: str, slots: int = 1 << 20) -> DataFrame:
     """Rows whose column `name` may hold one of the keys; an exact join is to follow.
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledgerlens.llm.common import slices, texts_of
+from ledgerlens.llm.common import release_memory, slices, texts_of
 from ledgerlens.llm.encoding import encoder
 
 # Rests of up to capacity / SMALL_PARTS ids are not cut again.
@@ -104,12 +104,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for first, last in slices(texts, 16_000_000):
+            for first, last in slices(texts, 6_000_000):
                 encoded = encoder(tokenizer_path).encode(texts[first:last])
                 for doc_id, ids in zip(doc_ids[first:last], encoded, strict=True):
                     packer.add(doc_id, np.concatenate([ids, end]))
                 yield packer.take(arrow)
         packer.finish()
         yield packer.take(arrow)
+        release_memory()
 
     return texts_of(docs).mapInArrow(pack, out)
