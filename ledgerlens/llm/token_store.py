@@ -42,15 +42,21 @@ SHARD_DDL = ("part long, start long, doc_ids array<long>, doc_lengths array<long
              "rules binary, rule_lengths binary, wide boolean, symbols binary")
 
 
-def frequent_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
-    """Sorted pairs that occur at least `least` times.
+def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted pairs that occur at least `least` times, where they occur, and which pair is there.
 
-    Hash cells are counted first, so only positions in full cells are sorted.
+    Hash cells are counted first, so only positions in full cells are sorted and searched.
     """
-    cells = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CELL_BITS)
-    full = np.bincount(cells.view(np.int64), minlength=1 << CELL_BITS) >= least
-    found, counts = np.unique(pairs[full[cells.view(np.int64)]], return_counts=True)
-    return found[counts >= least]
+    cells = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CELL_BITS)).view(np.int64)
+    places = np.flatnonzero((np.bincount(cells, minlength=1 << CELL_BITS) >= least)[cells])
+    some = pairs[places]
+    found, counts = np.unique(some, return_counts=True)
+    found = found[counts >= least]
+    if not len(found):
+        return found, places[:0], places[:0]
+    which = np.minimum(np.searchsorted(found, some), len(found) - 1)
+    hit = found[which] == some
+    return found, places[hit], which[hit]
 
 
 def compress(ids: np.ndarray, rounds: int = ROUNDS, least: int = LEAST_COUNT):
@@ -62,16 +68,15 @@ def compress(ids: np.ndarray, rounds: int = ROUNDS, least: int = LEAST_COUNT):
         if len(symbols) < 2:
             break
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        found = frequent_pairs(pairs, least)
+        found, hits, which = frequent_pairs(pairs, least)
         if not len(found):
             break
-        at = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
-        hits = np.flatnonzero(found[at] == pairs)
         # Of hits that overlap in a chain, every second one is replaced.
         fresh = np.diff(hits, prepend=-2) > 1
         chain = np.maximum.accumulate(np.where(fresh, np.arange(len(hits)), 0))
-        hits = hits[(np.arange(len(hits)) - chain) % 2 == 0]
-        used, rule = np.unique(at[hits], return_inverse=True)
+        taken = (np.arange(len(hits)) - chain) % 2 == 0
+        hits = hits[taken]
+        used, rule = np.unique(which[taken], return_inverse=True)
         symbols[hits] = np.uint64(first_rule + len(rules)) + rule.astype(np.uint64)
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
