@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import slices, texts_of
+from ledgerlens.llm.common import release_memory, slices, texts_of
 from ledgerlens.llm.words import CASED_WORDS, hash_words, text_bytes
 
 # Upper case, lower case (and all beyond ASCII) and digits become one sign each.
@@ -192,6 +192,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                 yield pa.record_batch([batch.column(0)[first:last],
                                        pa.array(shared.value.score(batch.column(1)[first:last]), pa.float64())],
                                       names=["doc_id", "score"])
+        release_memory()
 
     return texts_of(docs).mapInArrow(score, "doc_id long, score double")
 
@@ -205,5 +206,6 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataF
             texts = batch.column(batch.schema.get_field_index("text")).fill_null("")
             for first, last in slices(texts):
                 yield batch[first:last].filter(pa.array(shared.value.score(texts[first:last]) >= least))
+        release_memory()
 
     return docs.mapInArrow(keep, docs.schema)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import checkpointed, gather, maybe_in, slices, texts_of
+from ledgerlens.llm.common import checkpointed, gather, maybe_in, release_memory, slices, texts_of
 from ledgerlens.llm.graph import components
 from ledgerlens.llm.words import hashed_words, mixed
 
@@ -84,6 +84,7 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
             sets = [shingle_sets(texts[first:last], width)[0] for first, last in slices(texts)]
             grams, n = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
             yield pa.record_batch([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["gram", "n"])
+        release_memory()
 
     least = max(3, docs.count() * COMMON_SHARE)
     found = (docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram")
@@ -117,6 +118,7 @@ def with_sets(docs: DataFrame, width: int, common: np.ndarray, rest: float) -> D
                     [*[batch.column(c)[first:last] for c in others], pa.array(row.view(np.int64)), pa.array(size),
                      pa.array(tail), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(part))],
                     names=[*others, "row", "size", "last", "shingles"])
+        release_memory()
 
     kept = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others)
     return docs.select(*others, "text").mapInArrow(
@@ -180,6 +182,8 @@ def cross_pairs(rows: DataFrame, share: float) -> DataFrame:
                 waiting = table.slice(int(cuts[-1])).to_batches()
         if waiting:
             yield product(pa.Table.from_batches(waiting))
+        waiting.clear()
+        release_memory()
 
     def product(table: pa.Table) -> pa.RecordBatch:
         block, row, part, size, last = (table[c].to_numpy() for c in ("block", "row", "part", "size", "last"))
