@@ -42,19 +42,26 @@ SHARD_DDL = ("part long, start long, doc_ids array<long>, doc_lengths array<long
              "rules binary, rule_lengths binary, wide boolean, symbols binary")
 
 
+def hash_cells(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CELL_BITS)).view(np.int64)
+
+
 def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted pairs that occur at least `least` times, where they occur, and which pair is there.
 
     Hash cells are counted first, so only positions in full cells are sorted and searched.
     """
-    cells = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CELL_BITS)).view(np.int64)
+    cells = hash_cells(pairs)
     places = np.flatnonzero((np.bincount(cells, minlength=1 << CELL_BITS) >= least)[cells])
     some = pairs[places]
     found, counts = np.unique(some, return_counts=True)
     found = found[counts >= least]
     if not len(found):
         return found, places[:0], places[:0]
-    which = np.minimum(np.searchsorted(found, some), len(found) - 1)
+    # Of frequent pairs that share a cell, one is placed now and the others in a later round.
+    in_cell = np.zeros(1 << CELL_BITS, np.int64)
+    in_cell[hash_cells(found)] = np.arange(len(found))
+    which = in_cell[cells[places]]
     hit = found[which] == some
     return found, places[hit], which[hit]
 
