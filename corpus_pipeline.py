@@ -15,7 +15,7 @@ from ledgerlens.llm.encoding import tokenizer_file
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import fit_quality_model, keep_good
-from ledgerlens.llm.repeats import text_key, texts_without_repeats
+from ledgerlens.llm.repeats import text_key, texts_without_passages
 from ledgerlens.llm.similar import similar_groups
 from ledgerlens.session import new_output_dir
 
@@ -41,15 +41,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the strings that other documents, or they themselves, hold again.
-
-    Characters that lose some of their bytes go as a whole.
-    """
-    left = texts_without_repeats(docs).select(
-        F.col("key").alias(ROW),
-        F.struct(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("text")).alias("new"))
+    """Documents without the passages of over 50 words that other documents, or they themselves, hold again."""
+    left = texts_without_passages(docs).select(F.col("key").alias(ROW), F.col("kept").cast("string").alias("kept"))
     edited = docs.withColumn(ROW, text_key()).join(left, ROW, "left")
-    text = F.when(F.col("new").isNull(), F.col("text")).otherwise(F.col("new.text"))
+    text = F.coalesce("kept", "text")
     columns = {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
     return edited.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
 

@@ -11,6 +11,9 @@ at a time: a stable sort by the byte in front keeps the order of what follows.
 
 Spark's external sort brings the anchors with the same k-gram together, so a shard
 is a run of such groups. Its suffixes lie in a file that is mapped into memory.
+
+Passages of a number of words are found the same way, in texts whose words are
+replaced by hashes of equal size, so that equal words make equal windows.
 """
 
 from __future__ import annotations
@@ -22,11 +25,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import checkpointed, gather, maybe_in, slices
-from ledgerlens.llm.words import mixed, powers, text_bytes
+from ledgerlens.llm.common import WORD, checkpointed, gather, maybe_in, slices
+from ledgerlens.llm.words import CASED_WORDS, hashed_words, mixed, powers, text_bytes, word_bounds
 
 SHARD_ROWS = 40_000
 SHARD_BYTES = 16_000_000
+# Size of a word's hash in a text that is searched by words.
+WORD_BYTES = 8
+
+
+def searched_bytes(texts: pa.Array, by_words: bool) -> tuple[bytes, np.ndarray]:
+    """UTF-8 bytes or word hashes of all texts in a row, and where each text starts, with the end."""
+    if not by_words:
+        return text_bytes(texts)
+    hashes, first = hashed_words(texts, CASED_WORDS)
+    return hashes.tobytes(), first * WORD_BYTES
+
+
+def word_spans(text: pa.Array, spans: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """Byte ranges of a text for spans of its word hashes, each with the white space behind it.
+
+    Only windows that start at a word count.
+    """
+    data, at = text_bytes(text)
+    starts = np.append(word_bounds(data.translate(CASED_WORDS), at)[0], len(data))
+    whole = [(-(-start // WORD_BYTES), (stop - length) // WORD_BYTES) for start, stop in spans]
+    return [(int(starts[a]), int(starts[b + length // WORD_BYTES])) for a, b in whole if a <= b]
 
 
 def find_anchors(data: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -163,13 +187,13 @@ def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(shards, "key long, start long, stop long"))
 
 
-def anchor_rows(texts: DataFrame, length: int) -> DataFrame:
+def anchor_rows(texts: DataFrame, length: int, by_words: bool) -> DataFrame:
     """gram, content, key, anchor, first and last of every text's anchors."""
 
     def find(batches):
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                data, at = text_bytes(batch.column(1)[a:b])
+                data, at = searched_bytes(batch.column(1)[a:b], by_words)
                 text, *values = find_anchors(data, at, length)
                 yield pa.record_batch([batch.column(0)[a:b].take(pa.array(text)), *[pa.array(v) for v in values]],
                                       names=["key", "gram", "content", "anchor", "first", "last"])
@@ -178,13 +202,13 @@ def anchor_rows(texts: DataFrame, length: int) -> DataFrame:
         find, "key long, gram long, content long, anchor long, first long, last long")
 
 
-def contexts_of(texts: DataFrame, length: int) -> DataFrame:
+def contexts_of(texts: DataFrame, length: int, by_words: bool) -> DataFrame:
     """One row for each of a text's `spots`, with the bytes of all its windows."""
 
     def cut(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                data = np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8)
+                data = np.frombuffer(searched_bytes(batch.column(1)[i:i + 1], by_words)[0], np.uint8)
                 spots = batch.column(2)[i].values
                 gram, anchor, first, last = (spots.field(j) for j in range(4))
                 begin = first.to_numpy()
@@ -204,15 +228,16 @@ def contexts_of(texts: DataFrame, length: int) -> DataFrame:
         cut, "gram long, key long, anchor long, first long, last long, context binary")
 
 
-def without_spans(texts: DataFrame) -> DataFrame:
+def without_spans(texts: DataFrame, length: int, by_words: bool) -> DataFrame:
     """key, kept (bytes outside the text's `spans`), n_removed and n_spans (runs of removed bytes)."""
 
     def cut(batches):
         for batch in batches:
             out = []
-            for key, text, spans in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
+            for i, (key, text, spans) in enumerate(zip(*batch.columns, strict=True)):
                 data, pieces, end, runs = text.as_buffer().to_pybytes(), [], -1, 0
-                for span in sorted((s["start"], s["stop"]) for s in spans.as_py()):
+                found = [(s["start"], s["stop"]) for s in spans.as_py()]
+                for span in sorted(word_spans(batch.column(1)[i:i + 1], found, length) if by_words else found):
                     if span[0] > end:
                         pieces.append(data[max(end, 0):span[0]])
                         runs += 1
@@ -243,12 +268,28 @@ def texts_without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Strings do not cross documents. Texts that keep all their bytes have no row;
     null, empty and short texts are among them. Only `text` is read.
     """
-    texts = docs.where(F.octet_length("text") >= length).select(text_key().alias("key"), "text")
+    return without_repeats(docs.where(F.octet_length("text") >= length), length, by_words=False)
+
+
+def texts_without_passages(docs: DataFrame, words: int = 51) -> DataFrame:
+    """What is left of each text that shares a passage of `words` words with any text, itself included.
+
+    Rows are those of `texts_without_repeats`. Words are equal with their case and
+    punctuation; the white space between them may differ. However few bytes the
+    words have, they go with the white space behind them, and shorter passages stay.
+    """
+    long_enough = (F.octet_length("text") >= 2 * words - 1) & (F.regexp_count("text", F.lit(WORD)) >= words)
+    return without_repeats(docs.where(long_enough), words * WORD_BYTES, by_words=True)
+
+
+def without_repeats(docs: DataFrame, length: int, by_words: bool) -> DataFrame:
+    """The rows of `texts_without_repeats` for texts that have `length` searched bytes."""
+    texts = docs.select(text_key().alias("key"), "text")
     copied = texts.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size")) \
         .where("copies > 1")
     copied = checkpointed(copied.select("key", F.lit(b"").alias("kept"), F.col("size").cast("long").alias("n_removed"),
                                         F.lit(1).cast("long").alias("n_spans")))
-    anchors = checkpointed(anchor_rows(texts, length))
+    anchors = checkpointed(anchor_rows(texts, length, by_words))
     # Runs with the same content repeat as a whole. One of them stands for all in the search.
     places = ["key", "anchor", "first", "last"]
     contents = checkpointed(anchors.groupBy("gram", "content").agg(
@@ -262,9 +303,9 @@ def texts_without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     spots = checkpointed(spots.join(equal.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("equal")),
                                     "key", "full"))
     wanted = checkpointed(maybe_in(texts, spots, "key").dropDuplicates(["key"]).join(spots, "key"))
-    spans = repeated_spans(contexts_of(wanted.where("spots is not null"), length), length).groupBy("key").agg(
-        F.collect_list(F.struct("start", "stop")).alias("found"))
+    spans = repeated_spans(contexts_of(wanted.where("spots is not null"), length, by_words), length).groupBy("key") \
+        .agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     none = F.array().cast("array<struct<start: bigint, stop: bigint>>")
     once = wanted.select("key", "text", "equal").join(copied, "key", "left_anti").join(spans, "key", "left")
     once = once.withColumn("spans", F.concat(F.coalesce("equal", none), F.coalesce("found", none)))
-    return without_spans(once.where(F.size("spans") > 0)).union(copied)
+    return without_spans(once.where(F.size("spans") > 0), length, by_words).union(copied)

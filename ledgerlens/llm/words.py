@@ -63,14 +63,20 @@ def hashed_words(texts: pa.Array, table: bytes = LOWER_WORDS) -> tuple[np.ndarra
     return hash_words(data.translate(table), at)
 
 
-def hash_words(data: bytes, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: bytes, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the translated texts starts and stops."""
     raw = np.frombuffer(data, np.uint8)
     solid = np.append(raw != 32, False)
     edge = np.zeros(len(raw) + 1, bool)
     edge[at] = True
     after_space = np.append(True, ~solid[:-1])
     starts = np.flatnonzero(solid & (after_space | edge))
-    stops = np.flatnonzero(solid[:-1] & (~solid[1:] | edge[1:])) + 1
+    return starts, np.flatnonzero(solid[:-1] & (~solid[1:] | edge[1:])) + 1
+
+
+def hash_words(data: bytes, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, stops = word_bounds(data, at)
+    raw = np.frombuffer(data, np.uint8)
     forward, backward = powers(1 << max(20, len(raw).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((raw + np.uint64(1)) * forward[:len(raw)], out=sums[1:])

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_repeated_passages
 from ledgerlens.llm.encoding import encoder, tokenizer_file
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
-from ledgerlens.llm.repeats import text_key, texts_without_repeats
+from ledgerlens.llm.repeats import text_key, texts_without_passages, texts_without_repeats
 from ledgerlens.llm.similar import similar_groups
 from ledgerlens.llm.token_store import read_token_store, write_token_store
 from ledgerlens.session import new_output_dir
@@ -73,6 +74,27 @@ def test_repeats_match_counted_windows(docs):
         assert (row.n_spans if row else 0) == int((np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+def test_passages_match_counted_word_windows(docs):
+    words = [(text or "").split() for text in made_up_texts()]
+    counts = Counter(tuple(w[p:p + 51]) for w in words for p in range(len(w) - 50))
+    found = {r.key: bytes(r.kept).decode().split() for r in texts_without_passages(docs).collect()}
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", text_key().alias("key")).collect()}
+    for i, own in enumerate(words):
+        gone = {q for p in range(len(own) - 50) if counts[tuple(own[p:p + 51])] > 1 for q in range(p, p + 51)}
+        assert found.get(keys[i], own) == [w for q, w in enumerate(own) if q not in gone]
+
+
+def test_shared_passage_goes_from_51_words_on(spark):
+    # Made up for the test: short words, so that 51 of them have far fewer than 400 bytes.
+    texts = []
+    for name, n in (("a", 51), ("b", 50)):
+        passage = " ".join(f"{name}{i}" for i in range(n))
+        texts += [f"{name} one starts {passage} and ends", f"{name} two opens\n{passage}\nthen closes"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    left = [r.text for r in without_repeated_passages(spark, docs, "").orderBy("doc_id").collect()]
+    assert left == ["a one starts and ends", "a two opens\nthen closes", *texts[2:]]
+
+
 def test_packed_pieces_rebuild_every_document(docs):
     pieces = pack_documents(docs, tokenizer_file()).toPandas()
     tokenizer = encoder(tokenizer_file()).tokenizer
