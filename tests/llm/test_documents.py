@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_repeated_passages
+from ledgerlens.llm.class_model import fit_class_model, score_texts
 from ledgerlens.llm.encoding import encoder, tokenizer_file
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
@@ -15,6 +16,7 @@ from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.repeats import text_key, texts_without_passages, texts_without_repeats
 from ledgerlens.llm.similar import similar_groups
 from ledgerlens.llm.token_store import read_token_store, write_token_store
+from ledgerlens.llm.words import word_hash
 from ledgerlens.session import new_output_dir
 
 SCHEMA = "doc_id long, text string, source string, size string, row string"
@@ -117,6 +119,22 @@ def test_token_store_returns_what_it_was_given(spark, docs):
         start += len(ids)
 
 
+def test_every_counted_word_has_a_class_by_its_neighbours(spark):
+    # Made-up sentences: nouns follow "the" or "a", verbs follow "we" or "they".
+    rng = random.Random(1)
+    texts = [" ".join(f"{rng.choice(['we', 'they'])} verb{rng.randrange(30)} {rng.choice(['the', 'a'])} "
+                      f"noun{rng.randrange(30)}" for _ in range(40)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    models = [fit_class_model(docs, clustered=34, classes=12, frequent=n) for n in (20, 1000)]
+    of = {r.word: r["class"] for r in models[0].vocabulary.collect()}
+    verbs, nouns = ({of[int(np.uint64(word_hash(f"{kind}{i}")).view(np.int64))] for i in range(30)}
+                    for kind in ("verb", "noun"))
+    assert len(of) == 65 and not verbs & nouns
+    odd = spark.createDataFrame([(0, texts[0]), (1, "we unheard the noun1 of unheard words"), (2, None)], docs.schema)
+    few, all_ = ([tuple(r) for r in score_texts(odd, m).orderBy("doc_id").collect()] for m in models)
+    assert np.allclose(few, all_) and [r[2] for r in few] == [161, 4, 1]
+
+
 def test_mix_counts_every_row_and_agrees_on_reruns(docs):
     first, again = (sorted(mix_sources(docs).select("doc_id", "size", "copies").collect()) for _ in range(2))
     assert first == again and len(first) == docs.count()
