@@ -11,6 +11,8 @@ at a time: a stable sort by the byte in front keeps the order of what follows.
 
 Spark's external sort brings the anchors with the same k-gram together, so a shard
 is a run of such groups. Its suffixes lie in a file that is mapped into memory.
+A k-gram with too many different surroundings for one task is searched by the
+hashes of its windows instead, which Spark counts in all tasks.
 
 Passages of a number of words are found the same way, in texts whose words are
 replaced by hashes of equal size, so that equal words make equal windows.
@@ -30,6 +32,8 @@ from ledgerlens.llm.words import CASED_WORDS, hashed_words, mixed, powers, text_
 
 SHARD_ROWS = 40_000
 SHARD_BYTES = 16_000_000
+# Most different surroundings of one k-gram whose suffixes are sorted.
+CROWD = 10_000
 # Size of a word's hash in a text that is searched by words.
 WORD_BYTES = 8
 
@@ -187,6 +191,37 @@ def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(shards, "key long, start long, stop long"))
 
 
+def repeated_hashes(contexts: DataFrame, length: int, step: int) -> DataFrame:
+    """key, start and stop of the windows that occur again, by hash; windows start at multiples of `step`."""
+
+    def hashed(batches):
+        for batch in batches:
+            for a, b in slices(batch.column("context")):
+                part = batch.slice(a, b - a)
+                flat, at = text_bytes(part.column("context"))
+                raw = np.frombuffer(flat, np.uint8)
+                forward, backward = powers(1 << max(20, len(raw).bit_length()))
+                sums = np.zeros(len(raw) + 1, np.uint64)
+                np.cumsum((raw + np.uint64(1)) * forward[:len(raw)], out=sums[1:])
+                first = part.column("first").to_numpy()
+                windows = part.column("last").to_numpy() - first + 1
+                row = np.repeat(np.arange(len(first)), windows)
+                inside = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+                wanted = (first[row] + inside) % step == 0
+                row, inside = row[wanted], inside[wanted]
+                begin = at[row] + inside
+                window = mixed((sums[begin + length] - sums[begin]) * backward[begin])
+                rows = pa.array(row)
+                yield pa.record_batch([part.column("key").take(rows), part.column("gram").take(rows),
+                                       pa.array(window.view(np.int64)), pa.array(first[row] + inside)],
+                                      names=["key", "gram", "window", "start"])
+
+    windows = contexts.mapInArrow(hashed, "key long, gram long, window long, start long")
+    again = windows.groupBy("gram", "window").agg(F.count("*").alias("n")).where("n > 1")
+    return windows.join(again, ["gram", "window"], "left_semi").select(
+        "key", "start", (F.col("start") + length).alias("stop"))
+
+
 def anchor_rows(texts: DataFrame, length: int, by_words: bool) -> DataFrame:
     """gram, content, key, anchor, first and last of every text's anchors."""
 
@@ -258,7 +293,7 @@ def text_key(name: str = "text"):
     return F.xxhash64(F.coalesce(name, F.lit("")))
 
 
-def texts_without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def texts_without_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
     """What is left of each text that shares a string of `length` bytes with any text, itself included.
 
     One row per distinct text that loses bytes: key (see `text_key`), kept
@@ -268,10 +303,10 @@ def texts_without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Strings do not cross documents. Texts that keep all their bytes have no row;
     null, empty and short texts are among them. Only `text` is read.
     """
-    return without_repeats(docs.where(F.octet_length("text") >= length), length, by_words=False)
+    return without_repeats(docs.where(F.octet_length("text") >= length), length, by_words=False, crowd=crowd)
 
 
-def texts_without_passages(docs: DataFrame, words: int = 51) -> DataFrame:
+def texts_without_passages(docs: DataFrame, words: int = 51, crowd: int = CROWD) -> DataFrame:
     """What is left of each text that shares a passage of `words` words with any text, itself included.
 
     Rows are those of `texts_without_repeats`. Words are equal with their case and
@@ -279,10 +314,10 @@ def texts_without_passages(docs: DataFrame, words: int = 51) -> DataFrame:
     words have, they go with the white space behind them, and shorter passages stay.
     """
     long_enough = (F.octet_length("text") >= 2 * words - 1) & (F.regexp_count("text", F.lit(WORD)) >= words)
-    return without_repeats(docs.where(long_enough), words * WORD_BYTES, by_words=True)
+    return without_repeats(docs.where(long_enough), words * WORD_BYTES, by_words=True, crowd=crowd)
 
 
-def without_repeats(docs: DataFrame, length: int, by_words: bool) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int, by_words: bool, crowd: int) -> DataFrame:
     """The rows of `texts_without_repeats` for texts that have `length` searched bytes."""
     texts = docs.select(text_key().alias("key"), "text")
     copied = texts.groupBy("key").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size")) \
@@ -297,14 +332,21 @@ def without_repeats(docs: DataFrame, length: int, by_words: bool) -> DataFrame:
         ((F.min("key") != F.max("key")) | (F.min("anchor") != F.max("anchor"))).alias("again")))
     equal = anchors.join(contents.where("again").select("gram", "content"), ["gram", "content"], "left_semi") \
         .select("key", F.col("first").alias("start"), (F.col("last") + length).alias("stop")).distinct()
-    shared = contents.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = contents.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1") \
+        .select("gram", (F.col("n") > crowd).alias("crowded"))
     spots = contents.join(shared, "gram").groupBy("key").agg(
-        F.collect_list(F.struct("gram", "anchor", "first", "last")).alias("spots"))
+        F.collect_list(F.struct("gram", "anchor", "first", "last", "crowded")).alias("spots"))
     spots = checkpointed(spots.join(equal.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("equal")),
                                     "key", "full"))
     wanted = checkpointed(maybe_in(texts, spots, "key").dropDuplicates(["key"]).join(spots, "key"))
-    spans = repeated_spans(contexts_of(wanted.where("spots is not null"), length, by_words), length).groupBy("key") \
-        .agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+
+    def contexts(chosen):
+        some = wanted.withColumn("spots", F.filter("spots", chosen)).where(F.size("spots") > 0)
+        return contexts_of(some, length, by_words)
+
+    spans = repeated_spans(contexts(lambda spot: ~spot["crowded"]), length).union(
+        repeated_hashes(contexts(lambda spot: spot["crowded"]), length, WORD_BYTES if by_words else 1))
+    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     none = F.array().cast("array<struct<start: bigint, stop: bigint>>")
     once = wanted.select("key", "text", "equal").join(copied, "key", "left_anti").join(spans, "key", "left")
     once = once.withColumn("spans", F.concat(F.coalesce("equal", none), F.coalesce("found", none)))

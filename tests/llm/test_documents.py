@@ -86,6 +86,12 @@ def test_passages_match_counted_word_windows(docs):
         assert found.get(keys[i], own) == [w for q, w in enumerate(own) if q not in gone]
 
 
+@pytest.mark.parametrize("search", [texts_without_repeats, texts_without_passages])
+def test_crowded_strings_are_found_by_hash(docs, search):
+    few, crowded = (sorted(tuple(r) for r in search(docs, crowd=n).collect()) for n in (1000, 1))
+    assert few == crowded and len(few) > 5
+
+
 def test_shared_passage_goes_from_51_words_on(spark):
     # Made up for the test: short words, so that 51 of them have far fewer than 400 bytes.
     texts = []
