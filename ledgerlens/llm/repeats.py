@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import WORD, checkpointed, gather, maybe_in, slices
+from ledgerlens.llm.common import WORD, checkpointed, gather, maybe_in, release_memory, slices
 from ledgerlens.llm.words import CASED_WORDS, hashed_words, mixed, powers, text_bytes, word_bounds
 
 SHARD_ROWS = 40_000
@@ -186,6 +186,7 @@ def repeated_spans(contexts: DataFrame, length: int) -> DataFrame:
                     size = sum(b.num_rows for b in waiting)
         if size:
             yield search(pa.Table.from_batches(waiting))
+        release_memory()
 
     return (contexts.repartition("gram").sortWithinPartitions("gram")
             .mapInArrow(shards, "key long, start long, stop long"))
@@ -215,6 +216,7 @@ def repeated_hashes(contexts: DataFrame, length: int, step: int) -> DataFrame:
                 yield pa.record_batch([part.column("key").take(rows), part.column("gram").take(rows),
                                        pa.array(window.view(np.int64)), pa.array(first[row] + inside)],
                                       names=["key", "gram", "window", "start"])
+        release_memory()
 
     windows = contexts.mapInArrow(hashed, "key long, gram long, window long, start long")
     again = windows.groupBy("gram", "window").agg(F.count("*").alias("n")).where("n > 1")
@@ -232,6 +234,7 @@ def anchor_rows(texts: DataFrame, length: int, by_words: bool) -> DataFrame:
                 text, *values = find_anchors(data, at, length)
                 yield pa.record_batch([batch.column(0)[a:b].take(pa.array(text)), *[pa.array(v) for v in values]],
                                       names=["key", "gram", "content", "anchor", "first", "last"])
+        release_memory()
 
     return texts.select("key", "text").mapInArrow(
         find, "key long, gram long, content long, anchor long, first long, last long")
@@ -258,6 +261,7 @@ def contexts_of(texts: DataFrame, length: int, by_words: bool) -> DataFrame:
                     yield pa.record_batch([gram.slice(a, n), pa.array(np.full(n, batch.column(0)[i].as_py())),
                                            anchor.slice(a, n), first.slice(a, n), last.slice(a, n), context],
                                           names=["gram", "key", "anchor", "first", "last", "context"])
+        release_memory()
 
     return texts.select("key", "text", "spots").mapInArrow(
         cut, "gram long, key long, anchor long, first long, last long, context binary")
@@ -283,6 +287,7 @@ def without_spans(texts: DataFrame, length: int, by_words: bool) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(
                 columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64()), strict=True)],
                 names=["key", "kept", "n_removed", "n_spans"])
+        release_memory()
 
     return texts.select("key", "text", "spans").mapInArrow(
         cut, "key long, kept binary, n_removed long, n_spans long")
