@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.class_model import fit_class_model, score_texts
 from ledgerlens.llm.common import read_table
 from ledgerlens.llm.encoding import tokenizer_file
+from ledgerlens.llm.fragments import decoded_ids, encoded_texts
 from ledgerlens.llm.licenses import scan_licenses
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.phrases import top_phrases
 from ledgerlens.llm.quality import fit_quality_model, score_quality
 from ledgerlens.llm.repeats import text_key, texts_without_repeats
 from ledgerlens.llm.similar import similar_groups
@@ -119,3 +121,17 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     return own.join(left, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
         F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("sha256", "whole").alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return top_phrases(read_table(spark, folder, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the text that they decode to."""
+    encoded = encoded_texts(read_table(spark, folder, "documents"), tokenizer_file())
+    return decoded_ids(encoded, tokenizer_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
