@@ -12,6 +12,7 @@ bit are counted in vain; none is lost.
 
 from __future__ import annotations
 
+import zlib
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -50,6 +51,15 @@ def holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def packed(bitmap: np.ndarray | None) -> bytes | None:
+    """A bitmap for the tasks; few of its bits are set unless the corpus is very large."""
+    return None if bitmap is None else zlib.compress(bitmap, 1)
+
+
+def unpacked(data: bytes | None) -> np.ndarray | None:
+    return None if data is None else np.frombuffer(zlib.decompress(data), np.uint8)
+
+
 def counted(lang: str, words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Counts of phrases, one row of `words` each."""
     ends = np.arange(len(n) + 1, dtype=np.int32) * words.shape[1]
@@ -130,16 +140,18 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, proposed: np.nda
     """
     context, found, before = docs.sparkSession.sparkContext, [], None
     while True:
-        shared = context.broadcast((proposed, before))
+        shared = context.broadcast((packed(proposed), packed(before)))
 
         def count(batches, shared=shared):
+            bitmaps = [unpacked(data) for data in shared.value]
             for batch in batches:
                 for lang, texts in by_lang(batch):
-                    yield from count_slice(lang, texts, longest, *shared.value)
+                    yield from count_slice(lang, texts, longest, *bitmaps)
             release_memory()
 
         counts = docs.mapInArrow(count, COUNTS).groupBy("lang", "words").agg(F.sum("n").alias("n"))
         found.append(checkpointed(counts.where(F.col("n") >= least)))
+        shared.destroy()
         size = F.size("words")
         before, proposed = proposed, proposed | bitmap_of(found[-1].where((size > 0) & (size < longest)))
         if np.array_equal(before, proposed):
@@ -150,16 +162,17 @@ def spelled_out(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """word (hash) and spelling of every word of the phrases."""
     single = phrases.select("lang", F.explode("words").alias("word")).distinct()
     shared = docs.sparkSession.sparkContext.broadcast(
-        bitmap_of(single.select("lang", F.array("word").alias("words"))))
+        packed(bitmap_of(single.select("lang", F.array("word").alias("words")))))
 
     def spell(batches):
+        wanted = unpacked(shared.value)
         for batch in batches:
             for lang, texts in by_lang(batch):
                 data, at = text_bytes(texts)
                 plain = data.translate(PHRASE_WORDS)
                 words, first = np.unique(hash_words(plain, at)[0], return_index=True)
                 seed = np.full(len(words), lang_hash(lang))
-                hit = holds(shared.value, longer(seed, words))
+                hit = holds(wanted, longer(seed, words))
                 starts, stops = word_bounds(plain, at)
                 spellings = [plain[starts[i]:stops[i]].decode() for i in first[hit]]
                 yield pa.record_batch([pa.array(words[hit].view(np.int64)), pa.array(spellings, pa.string())],
