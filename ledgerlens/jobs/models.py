@@ -7,10 +7,13 @@ lineage that survives the loss of executors.
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from ledgerlens.jobs.common import build_of, staged_clean, tables
 from ledgerlens.jobs.features import yearly_blocks
 from ledgerlens.jobs.market import MARKET_FEATURES, market_join
 from ledgerlens.operators import eda as X
+from ledgerlens.operators.evaluate import auc, calibration
 from ledgerlens.operators.stats import standardize
 from ledgerlens.plans import features as FT
 from ledgerlens.plans import models as MD
@@ -94,42 +98,49 @@ def logistic_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """L2 logistic regression on standardised features: test probabilities and classes."""
     data, cols = training_table(spark, tables(spark, folder))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
-    _, scored = MD.fit_and_score(MD.logistic_pipeline(cols, train.count()), train, test)
+    _, scored = MD.fit_and_score(MD.compressed_logistic_pipeline(cols, train.count()), train, test)
     return scored.select("consumer_id", "label", "probability",
                          (F.col("probability") >= 0.5).cast("int").alias("pred"))
 
 
-def _grid(cv_model_est):
-    return (ParamGridBuilder()
-            .addGrid(cv_model_est.maxIter, MD.GRID_TREES)
-            .addGrid(cv_model_est.stepSize, MD.GRID_LEARNING_RATES)
-            .addGrid(cv_model_est.maxDepth, MD.GRID_DEPTHS)
-            .build())
-
-
-def _cross_validate(train: DataFrame, cols: list[str], k: int):
-    folded = MD.with_balanced_folds(train, "consumer_id", k)
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(folded)
-    est = MD.gbt(MD.DEFAULT_GBT["trees"], MD.DEFAULT_GBT["learning_rate"], MD.DEFAULT_GBT["depth"])
-    grid = _grid(est)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=4, seed=MD.SPLIT_SEED)
-    model = cv.fit(assembled.cache())
-    rows = []
-    for params, metric in zip(grid, model.avgMetrics):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["maxIter"]), float(named["stepSize"]), int(named["maxDepth"]),
-                     float(metric)))
-    return model, rows
+def cross_validated_grid(spark: SparkSession, train: DataFrame, cols: list[str], k: int) -> list[tuple]:
+    """(trees, learning rate, depth, mean AUC) of every grid point, in grid order.
+
+    Each fold is fitted once per learning rate and depth with the most trees; the scores of smaller ensembles
+    come from the same fit. The folded rows are written first, so partitions follow their size.
+    """
+    assemble = VectorAssembler(inputCols=cols, outputCol="features")
+    folded = _written(spark, assemble.transform(MD.with_balanced_folds(train, "consumer_id", k)).select(
+        "consumer_id", "label", "fold", "features"), "grid_folds").cache()
+
+    def fold_aucs(point: tuple) -> list[tuple]:
+        rate, depth, fold = point
+        model = MD.gbt(max(MD.GRID_TREES), rate, depth).fit(folded.where(F.col("fold") != fold))
+        scored = MD.staged_scores(model, folded.where(F.col("fold") == fold), MD.GRID_TREES)
+        long = scored.select("label", F.inline(F.array(*[
+            F.struct(F.lit(n).alias("trees"), F.col(f"score_{n}").alias("score")) for n in MD.GRID_TREES])))
+        return [(r["trees"], rate, depth, r["auc"]) for r in auc(long, ["trees"]).collect()]
+
+    points = [(r, d, f) for r in MD.GRID_LEARNING_RATES for d in MD.GRID_DEPTHS for f in range(k)]
+    with ThreadPool(4) as pool:
+        found = [row for rows in pool.map(inheritable_thread_target(spark)(fold_aucs), points) for row in rows]
+    out = []
+    for point in product(MD.GRID_TREES, MD.GRID_LEARNING_RATES, MD.GRID_DEPTHS):
+        aucs = [a for *settings, a in found if tuple(settings) == point and a is not None]
+        out.append((*point, sum(aucs) / len(aucs) if aucs else None))
+    return out
+
+
+def best_point(rows: list[tuple]) -> int:
+    """The first grid point with the highest mean AUC; points without one come last."""
+    return max(range(len(rows)), key=lambda i: (rows[i][3] if rows[i][3] is not None else -1, -i))
 
 
 def grid_search_cv(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Cross-validated AUC of every point of the 27-point boosted-tree grid."""
     data, cols = training_table(spark, tables(spark, folder))
-    _, rows = _cross_validate(data.where(~F.col("is_test")), cols, k)
-    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
+    rows = cross_validated_grid(spark, data.where(~F.col("is_test")), cols, k)
+    best = best_point(rows)
     out = [(r[0], r[1], r[2], r[3], i == best) for i, r in enumerate(rows)]
     return spark.createDataFrame(
         out, "trees int, learning_rate double, depth int, mean_auc double, best boolean")
@@ -141,10 +152,11 @@ def consumer_model_training(spark: SparkSession, folder: str, k: int = 3) -> Dat
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     n_test = test.count()
     out = new_output_dir(spark, "consumer_model_training")
-    lr_model, lr_scored = MD.fit_and_score(MD.logistic_pipeline(cols, train.count()), train, test)
+    pipeline = MD.compressed_logistic_pipeline(cols, train.count())
+    lr_model, lr_scored = MD.fit_and_score(pipeline, train, test)
     lr_model.write().overwrite().save(f"{out}/logistic")
-    cv_model, rows = _cross_validate(train, cols, k)
-    best = max(rows, key=lambda r: r[3])
+    rows = cross_validated_grid(spark, train, cols, k)
+    best = rows[best_point(rows)]
     gbt_model, gbt_scored = MD.fit_and_score(MD.gbt_pipeline(cols, best[0], best[1], best[2]),
                                              train, test)
     gbt_model.write().overwrite().save(f"{out}/boosted")
@@ -166,7 +178,7 @@ def kfold_cv_scores(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     for f in range(k):
         fit_rows = train.where(F.col("fold") != f)
         held = train.where(F.col("fold") == f)
-        _, scored = MD.fit_and_score(MD.logistic_pipeline(cols, fit_rows.count()), fit_rows, held)
+        _, scored = MD.fit_and_score(MD.compressed_logistic_pipeline(cols, fit_rows.count()), fit_rows, held)
         rows.append((f + 1, held.count(), MD.accuracy(scored), MD.test_auc(scored)))
     n = sum(r[1] for r in rows)
     mean_acc = sum(r[2] for r in rows) / k
@@ -227,7 +239,7 @@ def consumer_scoring(spark: SparkSession, folder: str) -> DataFrame:
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     out = new_output_dir(spark, "consumer_scoring")
     g = MD.DEFAULT_GBT
-    MD.gbt_pipeline(cols, g["trees"], g["learning_rate"], g["depth"]).fit(train) \
+    MD.scaled_gbt_pipeline(cols, train.count(), **g).fit(train) \
         .write().overwrite().save(f"{out}/model")
     model = PipelineModel.load(f"{out}/model")
     scored = MD.probability_of_one(model.transform(test)).select(
@@ -250,7 +262,7 @@ def holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
     holdout = ready.where(F.col("label").isNull())
     out = new_output_dir(spark, "holdout_scoring")
     g = MD.DEFAULT_GBT
-    MD.gbt_pipeline(cols, g["trees"], g["learning_rate"], g["depth"]).fit(labelled) \
+    MD.scaled_gbt_pipeline(cols, labelled.count(), **g).fit(labelled) \
         .write().overwrite().save(f"{out}/model")
     model = PipelineModel.load(f"{out}/model")
     scores = MD.probability_of_one(model.transform(holdout)).select("consumer_id", "probability")
@@ -258,6 +270,25 @@ def holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed default rates of the held-out consumers, by decile of probability, written."""
+    out = new_output_dir(spark, "score_calibration")
+    calibration(consumer_scoring(spark, folder), "consumer_id").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def stacked_default_model(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """A logistic and a boosted model combined by a second one: saved, reloaded and applied to the test consumers."""
+    data, cols = training_table(spark, tables(spark, folder))
+    out = new_output_dir(spark, "stacked_default_model")
+    folded = _written(spark, MD.with_balanced_folds(data.where(~F.col("is_test")), "consumer_id", folds), "stack_folds")
+    MD.fit_stack(folded.cache(), cols, MD.DEFAULT_GBT).write().save(f"{out}/model")
+    scored = PipelineModel.load(f"{out}/model").transform(data.where(F.col("is_test")))
+    scored.select("consumer_id", "label", *[
+        vector_to_array(c).getItem(1).alias(c) for c in [*MD.STACK_INPUTS, "probability"]]).write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
 def market_enhanced_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test AUC of the boosted model without and with market, calendar and yearly columns."""
     t = tables(spark, folder)

@@ -184,3 +184,23 @@ def threshold_sweep(pairs: DataFrame, steps: int = 100, score: str = "score",
                              F.col("n")).alias("accuracy")))
     best = Window.orderBy(F.desc_nulls_last("accuracy"), "i")
     return acc.withColumn("best", F.row_number().over(best) == 1)
+
+
+def calibration(scores: DataFrame, key: str, groups: int = 10) -> DataFrame:
+    """Predicted against observed default rates in groups of nearly equal size, by ascending probability.
+
+    Ties in probability go by `key`. Sizes differ by at most one, larger groups first. Rows are numbered over
+    sorted ranges, so no task sees them all.
+    """
+    numbered = running_sums(scores.withColumn("one", F.lit(1)), [], ["probability", key], ["one"])
+    total = scores.count()
+    size, larger = divmod(total, groups)
+    place = F.col("cum_one") - 1
+    in_larger = F.floor(place / (size + 1))
+    decile = F.when(place < larger * (size + 1), in_larger).otherwise(
+        larger + F.floor((place - larger * (size + 1)) / max(size, 1)))
+    return (numbered.groupBy((decile + 1).cast("int").alias("decile")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("defaults"),
+        F.avg("probability").alias("mean_probability"), F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"))
+        .withColumn("observed_rate", F.col("defaults") / F.col("n")))

@@ -11,10 +11,13 @@ Model quality is measured with the exact ROC-AUC of `operators.evaluate`.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
@@ -59,23 +62,41 @@ def scaler_stages(columns: list[str], n_train: int, out: str = "features") -> li
     """Assemble, centre and scale by the population standard deviation."""
     factor = math.sqrt(n_train / (n_train - 1)) if n_train > 1 else 1.0
     return [
-        VectorAssembler(inputCols=columns, outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
+        VectorAssembler(inputCols=columns, outputCol=f"{out}_raw", handleInvalid="keep"),
+        StandardScaler(inputCol=f"{out}_raw", outputCol=f"{out}_scaled", withMean=True, withStd=True),
         ElementwiseProduct(scalingVec=Vectors.dense([factor] * len(columns)),
-                           inputCol="_scaled", outputCol=out),
+                           inputCol=f"{out}_scaled", outputCol=out),
     ]
 
 
-def logistic_pipeline(columns: list[str], n_train: int, label: str = "label") -> Pipeline:
-    """L2 logistic regression with strength 1 on standardised features.
+def signed_logs(columns: list[str]) -> SQLTransformer:
+    """Adds sign(x) ln(1 + |x|) of each column as `log_<column>`.
+
+    Amounts spread over several powers of ten, and a linear model would follow the few largest.
+    """
+    logs = ", ".join(f"signum(`{c}`) * ln(1 + abs(`{c}`)) AS `log_{c}`" for c in columns)
+    return SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__")
+
+
+def logistic(n_train: int, label: str = "label") -> LogisticRegression:
+    """L2 logistic regression with strength 1.
 
     With regularisation C = 1 on the summed log-loss, Spark's mean-loss form
     takes regParam = 1 / n_train.
     """
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=1000,
-                            regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-                            standardization=False)
-    return Pipeline(stages=scaler_stages(columns, n_train) + [lr])
+    return LogisticRegression(featuresCol="features", labelCol=label, maxIter=1000, regParam=1.0 / max(n_train, 1),
+                              elasticNetParam=0.0, standardization=False)
+
+
+def logistic_pipeline(columns: list[str], n_train: int, label: str = "label") -> Pipeline:
+    """The logistic model on standardised features."""
+    return Pipeline(stages=scaler_stages(columns, n_train) + [logistic(n_train, label)])
+
+
+def compressed_logistic_pipeline(columns: list[str], n_train: int, label: str = "label") -> Pipeline:
+    """The logistic model on standardised signed logarithms of the features."""
+    scaled = scaler_stages([f"log_{c}" for c in columns], n_train)
+    return Pipeline(stages=[signed_logs(columns), *scaled, logistic(n_train, label)])
 
 
 def gbt(trees: int, learning_rate: float, depth: int, label: str = "label") -> GBTClassifier:
@@ -89,6 +110,24 @@ def gbt_pipeline(columns: list[str], trees: int, learning_rate: float, depth: in
     return Pipeline(stages=[assemble, gbt(trees, learning_rate, depth, label)])
 
 
+def scaled_gbt_pipeline(columns: list[str], n_train: int, trees: int, learning_rate: float, depth: int) -> Pipeline:
+    """Boosted trees on standardised features, as the scoring jobs save them."""
+    return Pipeline(stages=scaler_stages(columns, n_train) + [gbt(trees, learning_rate, depth)])
+
+
+def staged_scores(model: GBTClassificationModel, rows: DataFrame, tree_counts: list[int]) -> DataFrame:
+    """Adds `score_<n>` for each tree count: the score of the ensemble's first n trees.
+
+    A boosted model of n trees is the start of one with more, so one fit gives the scores of every smaller
+    one. Scores order rows as the probabilities do.
+    """
+    for i, tree in enumerate(model.trees[:max(tree_counts)]):
+        rows = tree.setPredictionCol(f"_tree_{i}").transform(rows)
+    weighted = [F.col(f"_tree_{i}") * w for i, w in enumerate(model.treeWeights)]
+    return rows.withColumns({f"score_{n}": sum(weighted[1:n], weighted[0]) for n in tree_counts}).drop(
+        *[f"_tree_{i}" for i in range(max(tree_counts))])
+
+
 def probability_of_one(pred: DataFrame) -> DataFrame:
     return pred.withColumn("probability", vector_to_array("probability").getItem(1))
 
@@ -147,6 +186,52 @@ def early_stopped_trees(train: DataFrame, valid: DataFrame, columns: list[str],
         m = min(m * 2, max_trees)
 
 
+STACK_INPUTS = ["logistic_probability", "boosted_probability"]
+
+
+def stack_members(columns: list[str], n_train: int, settings: dict) -> list[Pipeline]:
+    """The logistic and the boosted member, each with result columns of its own."""
+    inputs = {
+        "logistic": [signed_logs(columns), *scaler_stages([f"log_{c}" for c in columns], n_train, "logistic_features")],
+        "boosted": [VectorAssembler(inputCols=columns, outputCol="boosted_features", handleInvalid="keep")],
+    }
+    models = {"logistic": logistic(n_train), "boosted": gbt(**settings)}
+    return [Pipeline(stages=[*inputs[name], model.setFeaturesCol(f"{name}_features").setProbabilityCol(f"{name}_probability")
+                             .setRawPredictionCol(f"{name}_margin").setPredictionCol(f"{name}_class")])
+            for name, model in models.items()]
+
+
+def fit_members(rows: DataFrame, columns: list[str], settings: dict) -> list[PipelineModel]:
+    return [member.fit(rows) for member in stack_members(columns, rows.count(), settings)]
+
+
+def outside_probabilities(folded: DataFrame, columns: list[str], settings: dict) -> DataFrame:
+    """Each row with the probabilities that members fitted on the other folds give it."""
+    def score(fold: int) -> DataFrame:
+        scored = folded.where(F.col("fold") == fold)
+        for member in fit_members(folded.where(F.col("fold") != fold), columns, settings):
+            scored = member.transform(scored)
+        return scored.select(*folded.columns, *STACK_INPUTS)
+
+    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
+    with ThreadPool(4) as pool:
+        return reduce(DataFrame.union, pool.map(inheritable_thread_target(folded.sparkSession)(score), folds))
+
+
+def fit_stack(folded: DataFrame, columns: list[str], settings: dict) -> PipelineModel:
+    """Fit both members and a logistic model over their probabilities, as one pipeline.
+
+    `folded` holds training rows with label and fold. The second level learns from `outside_probabilities`; then
+    the members are fitted again on all rows.
+    """
+    assemble = VectorAssembler(inputCols=STACK_INPUTS, outputCol="member_probabilities")
+    second = LogisticRegression(featuresCol="member_probabilities", labelCol="label", regParam=0.001)
+    outside = outside_probabilities(folded, columns, settings).select("label", *STACK_INPUTS).cache()
+    top = Pipeline(stages=[assemble, second]).fit(outside)
+    outside.unpersist()
+    return PipelineModel(stages=[*fit_members(folded, columns, settings), top])
+
+
 def regressor(label: str = "label", trees: int = 40, depth: int = 4) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=label, maxIter=trees, maxDepth=depth,
                         stepSize=0.1, seed=SPLIT_SEED)

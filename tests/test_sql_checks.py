@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlens.jobs import eda, evaluation, features, ledger, market
+from ledgerlens.jobs import cashflow, eda, evaluation, features, ledger, market
 from tests.compare import assert_same, duck
 
 CHECKS = [
@@ -52,6 +52,7 @@ CHECKS = [
     (eda.txn_grain_features, eda.TXN_GRAIN_FEATURES_SQL, ["masked_transaction_id"]),
     (eda.consumer_aggregates_joined, eda.CONSUMER_AGGREGATES_JOINED_SQL, ["masked_transaction_id"]),
     (eda.label_encoding, eda.LABEL_ENCODING_SQL, ["masked_transaction_id"]),
+    (cashflow.consumer_monthly_cashflow, cashflow.MONTHLY_CASHFLOW_SQL, ["consumer_id", "month"]),
     (market.market_clean, market.MARKET_CLEAN_SQL, ["date"]),
     (market.market_indicators, market.MARKET_INDICATORS_SQL, ["date"]),
     (market.spending_calendar, market.SPENDING_CALENDAR_SQL, ["date"]),
