@@ -68,7 +68,7 @@ def training_table(spark: SparkSession, t: Tables, market: bool = False
     cols = feature_columns(table)
     labelled = table.where(F.col("label").isNotNull() & F.col("has_product"))
     ready = MD.with_split(MD.clean_features(labelled, cols))
-    return _written(spark, ready, "training_table").cache(), cols
+    return MD.in_few_partitions(_written(spark, ready, "training_table")).cache(), cols
 
 
 def _base_cols(cols: list[str], market_cols: list[str]) -> list[str]:
@@ -110,8 +110,8 @@ def cross_validated_grid(spark: SparkSession, train: DataFrame, cols: list[str],
     come from the same fit. The folded rows are written first, so partitions follow their size.
     """
     assemble = VectorAssembler(inputCols=cols, outputCol="features")
-    folded = _written(spark, assemble.transform(MD.with_balanced_folds(train, "consumer_id", k)).select(
-        "consumer_id", "label", "fold", "features"), "grid_folds").cache()
+    folded = MD.in_few_partitions(_written(spark, assemble.transform(MD.with_balanced_folds(train, "consumer_id", k)).select(
+        "consumer_id", "label", "fold", "features"), "grid_folds")).cache()
 
     def fold_aucs(point: tuple) -> list[tuple]:
         rate, depth, fold = point
@@ -173,7 +173,8 @@ def consumer_model_training(spark: SparkSession, folder: str, k: int = 3) -> Dat
 def kfold_cv_scores(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Per-fold and mean accuracy and AUC of the logistic model over k folds."""
     data, cols = training_table(spark, tables(spark, folder))
-    train = MD.with_balanced_folds(data.where(~F.col("is_test")), "consumer_id", k).cache()
+    folded = MD.with_balanced_folds(data.where(~F.col("is_test")), "consumer_id", k)
+    train = MD.in_few_partitions(_written(spark, folded, "logistic_folds")).cache()
     rows = []
     for f in range(k):
         fit_rows = train.where(F.col("fold") != f)
@@ -257,7 +258,7 @@ def holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
     table = feature_table(t)
     cols = feature_columns(table)
     cleaned = MD.clean_features(table.where(F.col("has_product")), cols)
-    ready = _written(spark, cleaned, "holdout_features")
+    ready = MD.in_few_partitions(_written(spark, cleaned, "holdout_features"))
     labelled = ready.where(F.col("label").isNotNull())
     holdout = ready.where(F.col("label").isNull())
     out = new_output_dir(spark, "holdout_scoring")
@@ -282,7 +283,7 @@ def stacked_default_model(spark: SparkSession, folder: str, folds: int = 5) -> D
     data, cols = training_table(spark, tables(spark, folder))
     out = new_output_dir(spark, "stacked_default_model")
     folded = _written(spark, MD.with_balanced_folds(data.where(~F.col("is_test")), "consumer_id", folds), "stack_folds")
-    MD.fit_stack(folded.cache(), cols, MD.DEFAULT_GBT).write().save(f"{out}/model")
+    MD.fit_stack(MD.in_few_partitions(folded).cache(), cols, MD.DEFAULT_GBT).write().save(f"{out}/model")
     scored = PipelineModel.load(f"{out}/model").transform(data.where(F.col("is_test")))
     scored.select("consumer_id", "label", *[
         vector_to_array(c).getItem(1).alias(c) for c in [*MD.STACK_INPUTS, "probability"]]).write.parquet(f"{out}/scores")

@@ -88,7 +88,7 @@ def backtest_features(rows: DataFrame, months: list) -> tuple[DataFrame, dict]:
     base = consumer_aggregates(rows).join(day_gaps(rows), "consumer_id", "left").join(shares, "consumer_id")
     out = new_output_dir(base.sparkSession, "backtest_features")
     base.write.parquet(out)
-    base = base.sparkSession.read.parquet(out)
+    base = MD.in_few_partitions(base.sparkSession.read.parquet(out))
     stats = {name: quantile(column, q) for name, (column, q) in FT.POPULATION_STATS.items()}
     stats |= {name: variation(column) for name, column in zip(FT.POPULATION_CV, (
         "average_credit_amount", "average_debit_amount", "count_of_credits", "count_of_debits"), strict=True)}

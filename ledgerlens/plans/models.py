@@ -44,6 +44,15 @@ def clean_features(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: finite_or_zero(F.col(c).cast("double")) for c in columns})
 
 
+def in_few_partitions(rows: DataFrame, least: int = 20_000) -> DataFrame:
+    """Partitions of at least `least` rows each.
+
+    A fit runs a job for every tree level or step, and on small data most of its time would go into
+    starting tasks.
+    """
+    return rows.coalesce(max(1, rows.count() // least))
+
+
 def with_split(df: DataFrame, key: str = "consumer_id", test_share: float = 0.2,
                seed: int = SPLIT_SEED) -> DataFrame:
     return df.withColumn("is_test", unit_hash(seed, key) < test_share)
