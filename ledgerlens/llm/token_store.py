@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import gather, slices, texts_of
+from ledgerlens.llm.common import gather, release_memory, slices, texts_of
 from ledgerlens.llm.encoding import encoder
 
 SHARD_IDS = 1 << 20
@@ -143,7 +143,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         doc_ids, waiting, size = [], [], 0
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for first, last in slices(texts, 16_000_000):
+            for first, last in slices(texts, 4_000_000):
                 encoded = encoder(tokenizer_path).encode(texts[first:last])
                 for doc_id, tokens in zip(ids[first:last], encoded, strict=True):
                     doc_ids.append(doc_id)
@@ -152,8 +152,10 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     if size >= SHARD_IDS:
                         yield shard_row(part, start, doc_ids, waiting)
                         start, doc_ids, waiting, size = start + size, [], [], 0
+                        release_memory()
         if waiting:
             yield shard_row(part, start, doc_ids, waiting)
+        release_memory()
 
     (texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, SHARD_DDL).write.parquet(folder))
