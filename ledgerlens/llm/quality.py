@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ class QualityModel:
     temperature: float = 1.0
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
-        return pool(word_ids(texts, self.words), self.vectors)
+        return pool(word_ids(cased_and_shapes(texts), self.words), self.vectors)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability of good quality of each text."""
@@ -66,9 +67,9 @@ def cased_and_shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return words, shapes, np.concatenate(first)
 
 
-def word_ids(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_ids(hashed: tuple[np.ndarray, ...], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vector number of every word (its shape's, or the last one, if unknown), and text starts."""
-    words, shapes, first = cased_and_shapes(texts)
+    words, shapes, first = hashed
     out = np.full(len(words), len(known))
     for hashes in (shapes, words):
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
@@ -87,16 +88,16 @@ def pool(ids: tuple[np.ndarray, np.ndarray], vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def context_vectors(texts: pa.Array, dimensions: int, least: int, most: int, seed: int):
+def context_vectors(hashed: tuple[np.ndarray, ...], dimensions: int, least: int, most: int, seed: int):
     """Sorted word and shape hashes, and their context vectors plus one for unknown words."""
-    words, shapes, first = cased_and_shapes(texts)
+    words, shapes, first = hashed
     known = []
     for hashes in (words, shapes):
         found, counts = np.unique(hashes, return_counts=True)
         keep = np.argsort(-counts, kind="stable")[:most]
         known.append(found[keep][counts[keep] >= least])
     known = np.sort(np.concatenate(known))
-    ids, _ = word_ids(texts, known)
+    ids, _ = word_ids(hashed, known)
     random = np.random.default_rng(seed)
     index = random.choice([-1, 0, 1], (len(known) + 1, dimensions), p=[0.05, 0.9, 0.05]).astype(np.float32)
     vectors = np.zeros_like(index)
@@ -150,27 +151,51 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
+def sampled_words(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """Hashed words and quality labels of a sample of labelled documents.
+
+    The sample is chosen by doc_id alone, so only the texts in it are read further, and the tasks hash them.
+    """
+    graded = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    chosen = (docs.groupBy("doc_id").count().where("count = 1").join(graded, "doc_id")
+              .withColumn("order", F.xxhash64("doc_id")).orderBy("order").limit(rows).select("doc_id", "quality", "order"))
+
+    def hash_texts(batches):
+        for batch in batches:
+            for first, last in slices(batch.column(2)):
+                words, shapes, at = cased_and_shapes(batch.column(2)[first:last])
+                own = [pa.array([w[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+                       for w in (words, shapes)]
+                yield pa.record_batch([batch.column(0)[first:last], batch.column(1)[first:last], *own],
+                                      names=["order", "quality", "words", "shapes"])
+        release_memory()
+
+    found = texts_of(docs).join(F.broadcast(chosen), "doc_id").select("order", "quality", "text").mapInArrow(
+        hash_texts, "order long, quality double, words binary, shapes binary").toArrow().sort_by("order")
+    words, shapes = (np.frombuffer(b"".join(found[c].to_pylist()), np.uint64) for c in ("words", "shapes"))
+    first = np.append(0, np.cumsum(pc.binary_length(found["words"]).to_numpy() // 8)).astype(np.int64)
+    return (words, shapes, first), found["quality"].to_numpy()
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, dimensions: int = 96,
                       hidden: int = 24, seed: int = 7) -> QualityModel:
-    """Fit on at most `sample_rows` labelled documents, chosen by a hash of their text.
+    """Fit on at most `sample_rows` labelled documents, chosen by a hash of their doc_id.
 
     `labels` has doc_id and quality (1 good, 0 bad). Rows without a label or
-    doc_id are not used. The sample is what the driver holds; it does not grow
+    doc_id, and rows that share a doc_id, are not used. The sample is what the driver holds; it does not grow
     with the corpus. With one class or no labels, every score is the share of
-    good labels (0.5 without any).
+    good labels (0.5 without any). Of the sample's words and of their shapes, the 20,000 most frequent that occur
+    three times have vectors of their own.
     """
-    labelled = texts_of(docs).join(
-        labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id")
-    rows = (labelled.withColumn("order", F.xxhash64("text", "doc_id")).orderBy("order").limit(sample_rows)
-            .select("text", "quality").toArrow())
-    texts, labels_ = rows["text"].combine_chunks(), rows["quality"].to_numpy().astype(float)
+    hashed, labels_ = sampled_words(docs, labels.withColumn("quality", F.col("quality").cast("double")), sample_rows)
     if len(set(labels_)) < 2:
         share = labels_.mean() if len(labels_) else 0.5
         odds = np.log((share + 1e-6) / (1 - share + 1e-6))
         return QualityModel(np.zeros(1, np.uint64), np.zeros((2, 1), np.float32), np.zeros(2), np.ones(2),
                             [np.zeros((2, 1)), np.zeros(1), np.zeros(1), np.array([odds])])
-    known, vectors = context_vectors(texts, dimensions, 3, 20_000, seed)
-    pooled = pool(word_ids(texts, known), vectors)
+    known, vectors = context_vectors(hashed, dimensions, 3, 20_000, seed)
+    pooled = pool(word_ids(hashed, known), vectors)
+    release_memory()
     mean, scale = pooled.mean(axis=0), pooled.std(axis=0) + 1e-3
     inputs = (pooled - mean) / scale
     held = np.arange(len(labels_)) % 5 == 0
