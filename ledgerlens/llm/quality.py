@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,15 +102,16 @@ def context_vectors(hashed: tuple[np.ndarray, ...], dimensions: int, least: int,
     vectors = np.zeros_like(index)
     inner = np.ones(len(ids), bool)
     inner[first[1:-1][first[1:-1] < len(ids)]] = False
-    pairs = np.flatnonzero(inner[1:])
-    for word, other in ((pairs, pairs + 1), (pairs + 1, pairs)):
-        codes, counts = np.unique(ids[word] * (len(known) + 1) + ids[other], return_counts=True)
-        rows, columns = np.divmod(codes, len(known) + 1)
+    codes, counts = np.unique((ids[:-1] * (len(known) + 1) + ids[1:])[inner[1:]], return_counts=True)
+    neighbours = np.divmod(codes, len(known) + 1)
+    for word, other in (neighbours, neighbours[::-1]):
+        order = np.argsort(word, kind="stable")
+        rows, columns, weights = word[order], other[order], counts[order].astype(np.float32)
         begins = np.flatnonzero(np.diff(rows, prepend=-1))
         for a in range(0, len(begins), 4096):
             some = begins[a:a + 4096]
             stop = begins[a + 4096] if a + 4096 < len(begins) else len(rows)
-            terms = index[columns[some[0]:stop]] * counts[some[0]:stop, None].astype(np.float32)
+            terms = index[columns[some[0]:stop]] * weights[some[0]:stop, None]
             vectors[rows[some]] += np.add.reduceat(terms, some - some[0], axis=0)
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
     return known, vectors / np.maximum(norms, 1) + index / np.sqrt(dimensions * 0.1)
@@ -172,9 +172,11 @@ def sampled_words(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[tuple[
 
     found = texts_of(docs).join(F.broadcast(chosen), "doc_id").select("order", "quality", "text").mapInArrow(
         hash_texts, "order long, quality double, words binary, shapes binary").toArrow().sort_by("order")
-    words, shapes = (np.frombuffer(b"".join(found[c].to_pylist()), np.uint64) for c in ("words", "shapes"))
-    first = np.append(0, np.cumsum(pc.binary_length(found["words"]).to_numpy() // 8)).astype(np.int64)
-    return (words, shapes, first), found["quality"].to_numpy()
+    quality = found["quality"].to_numpy()
+    if not len(quality):
+        return (np.empty(0, np.uint64), np.empty(0, np.uint64), np.zeros(1, np.int64)), quality
+    (words, at), (shapes, _) = (text_bytes(found[c].combine_chunks()) for c in ("words", "shapes"))
+    return (np.frombuffer(words, np.uint64), np.frombuffer(shapes, np.uint64), at // 8), quality
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, dimensions: int = 96,
