@@ -125,16 +125,20 @@ def amount_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return S.correlations(build_of(tables(spark, folder)), CORRELATION_COLUMNS)
 
 
+# Options with which a CSV file returns what was written: posting times to the microsecond, white space around
+# texts, line breaks inside them, and empty texts apart from nulls.
+EXACT_CSV = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True, "escape": '"',
+             "nullValue": r"\N"}
+
+
 def head_sample_export(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     """First n training-ledger rows by transaction id, written as one CSV file."""
     built = build_of(tables(spark, folder))
     head = built.orderBy("masked_transaction_id").limit(n)
     out = new_output_dir(spark, "head_sample_export")
-    # Microsecond timestamps, so the file holds posting times exactly.
-    fmt = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-           "dateFormat": "yyyy-MM-dd"}
-    head.coalesce(1).write.mode("overwrite").options(**fmt).csv(out)
-    return spark.read.schema(built.schema).options(**fmt).csv(out)
+    head.coalesce(1).write.options(**EXACT_CSV).csv(out)
+    return spark.read.schema(built.schema).options(**EXACT_CSV).csv(out)
 
 
 def row_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:

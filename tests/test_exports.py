@@ -3,6 +3,7 @@
 import os
 import random
 
+from ledgerlens.jobs.eda import EXACT_CSV
 from ledgerlens.sources.export import write_small_files
 
 
@@ -17,3 +18,11 @@ def test_files_stay_small_and_a_second_export_replaces_the_first(spark, tmp_path
         assert all(f.startswith("ledger_") and os.path.getsize(f"{folder}/{f}") <= 40_000 for f in files)
         back = spark.read.parquet(folder)
         assert back.dtypes == df.dtypes and sorted(back.collect(), key=lambda r: r.n) == sorted(some.collect(), key=lambda r: r.n)
+
+
+def test_csv_returns_the_texts_that_were_written(spark, tmp_path):
+    texts = [" T1 ", "two\nlines", "", None, 'a "quoted", text', "back\\slash", "\t"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, name string")
+    df.coalesce(1).write.options(**EXACT_CSV).csv(str(tmp_path / "csv"))
+    back = spark.read.schema(df.schema).options(**EXACT_CSV).csv(str(tmp_path / "csv"))
+    assert [r.name for r in back.orderBy("n").collect()] == texts
