@@ -72,7 +72,7 @@ def by_lang(batch: pa.RecordBatch):
     """(lang, texts) of a batch, in slices of bounded size."""
     for lang in pc.unique(batch.column(0)).to_pylist():
         texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
-        for first, last in slices(texts, 4_000_000):
+        for first, last in slices(texts, 1_500_000):
             yield lang, texts[first:last]
 
 
