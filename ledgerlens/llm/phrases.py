@@ -216,8 +216,9 @@ def top_phrases(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     none = np.zeros(SLOTS // 8, np.uint8)
-    # Half of what the sample should hold of a phrase that is just frequent.
-    guess = frequent_phrases(texts.sample(sample, seed=1), max(2, round(least * sample / 2)), longest, none)
+    # What the sample should hold of a phrase that is just frequent. A lower bar would propose many phrases that are
+    # not, and the border grows with them; a later pass finds what the sample misses.
+    guess = frequent_phrases(texts.sample(sample, seed=1), max(2, round(least * sample)), longest, none)
     size = F.size("words")
     phrases = checkpointed(frequent_phrases(
         texts, least, longest, bitmap_of(guess.where((size > 0) & (size < longest)))))
