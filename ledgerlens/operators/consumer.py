@@ -15,7 +15,7 @@ the history, however many rows the consumer has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.codes import CATEGORY_CODES, OVERDRAFT, PAYCHECK, UNEMPLOYMENT, key
@@ -71,6 +71,49 @@ def _in_window(days: int):
     return ev.isNotNull() & (d >= F.date_sub(ev, days)) & (d <= ev)
 
 
+def trailing_measures(w: Column) -> list[Column]:
+    """Aggregates of the rows for which `w` holds. Rows need their hour and whether they fall on a weekend."""
+    amt, cat = F.col("amount"), F.col("category")
+    debit = amt < 0
+    return [
+        F.count_if(w & (F.abs(amt) > 1000)).alias("high_value_transactions"),
+        F.count_if(w & (F.abs(amt) < 10)).alias("low_value_transactions"),
+        F.sum(F.when(w & debit & F.col("weekend"), amt)).alias("w_weekend_debits"),
+        F.sum(F.when(w & debit & ~F.col("weekend"), amt)).alias("w_weekday_debits"),
+        F.stddev_samp(F.when(w & debit, amt)).alias("spending_variability"),
+        F.count_if(w & (amt > 500)).alias("frequency_of_large_deposits"),
+        F.count_if(w & (amt < -500)).alias("frequency_of_large_withdrawals"),
+        F.count_if(w & (amt > 0) & (amt < 100)).alias("frequency_of_small_deposits"),
+        F.count_if(w & (amt > -100) & (amt < 0)).alias("frequency_of_small_withdrawals"),
+        F.sum(F.when(w & debit, amt)).alias("w_debits"),
+        F.count_if(w & (cat == OVERDRAFT)).alias("frequent_overdrafts"),
+        F.count_if(w & (F.abs(amt) > 500)).alias("large_transactions"),
+        F.count_if(w & (cat == UNEMPLOYMENT)).alias("unemployment_rows"),
+        # Debits per hour of day, for the most frequent spending hour.
+        *[F.count_if(w & debit & (F.col("hour") == h)).alias(f"_hour{h}") for h in HOURS],
+    ]
+
+
+def trailing_results() -> dict[str, Column]:
+    """Columns that follow from `trailing_measures`, 0 or false where there were no rows."""
+    # Most frequent hour, the smallest one on ties.
+    best = F.greatest(*[F.struct(F.col(f"_hour{h}").alias("n"), F.lit(-h).alias("neg_hour")) for h in HOURS])
+    return {
+        "spending_variability": F.coalesce("spending_variability", F.lit(0.0)),
+        "peak_spending_hours": F.coalesce(F.when(best["n"] > 0, -best["neg_hour"]), F.lit(0)).cast("int"),
+        "transaction_diversity": F.coalesce("transaction_diversity", F.lit(0)).cast("long"),
+        "weekend_spending_ratio": safe_div("w_weekend_debits", "w_weekday_debits"),
+        "weekday_spending_ratio": safe_div("w_weekday_debits", "w_weekend_debits"),
+        "high_spending_rate": truth(F.col("w_debits") < -1000),
+        "unemployment_benefits_within_90_days": truth(F.col("unemployment_rows") > 0),
+    }
+
+
+def whole_days(first: str, date: str) -> Column:
+    """Whole days from a posting time to the start of a date, at least 1."""
+    return F.greatest(F.timestamp_diff("DAY", F.col(first), F.col(date).cast("timestamp_ntz")).cast("int"), F.lit(1))
+
+
 def consumer_aggregates(ledger: DataFrame, days: int = 90,
                         amount_q75: float | None = None,
                         amount_q25: float | None = None) -> DataFrame:
@@ -107,26 +150,10 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
         F.sum(F.when(credit, amt)).alias("total_credit"),
         F.min("posted_date").alias("first_posted"),
         F.max("evaluation_date").alias("evaluation_date"),
-        # trailing window
-        F.count_if(w & (F.abs(amt) > 1000)).alias("high_value_transactions"),
-        F.count_if(w & (F.abs(amt) < 10)).alias("low_value_transactions"),
         F.avg(F.when(w, F.col("total_balance"))).alias("avg_balance_before_transactions"),
-        F.sum(F.when(w & debit & F.col("weekend"), amt)).alias("w_weekend_debits"),
-        F.sum(F.when(w & debit & ~F.col("weekend"), amt)).alias("w_weekday_debits"),
-        F.stddev_samp(F.when(w & debit, amt)).alias("spending_variability"),
-        F.count_if(w & (amt > 500)).alias("frequency_of_large_deposits"),
-        F.count_if(w & (amt < -500)).alias("frequency_of_large_withdrawals"),
-        F.count_if(w & (amt > 0) & (amt < 100)).alias("frequency_of_small_deposits"),
-        F.count_if(w & (amt > -100) & (amt < 0)).alias("frequency_of_small_withdrawals"),
-        # behaviour
-        F.sum(F.when(w & debit, amt)).alias("w_debits"),
-        F.count_if(w & (cat == OVERDRAFT)).alias("frequent_overdrafts"),
-        F.count_if(w & (F.abs(amt) > 500)).alias("large_transactions"),
         F.count_if(cat == PAYCHECK).alias("paycheck_rows"),
-        F.count_if(w & (cat == UNEMPLOYMENT)).alias("unemployment_rows"),
+        *trailing_measures(w),
     ]
-    # Window debits per hour of day, for the most frequent spending hour.
-    aggs += [F.count_if(w & debit & (F.col("hour") == h)).alias(f"_hour{h}") for h in HOURS]
     aggs += [F.sum(F.when(F.col("season") == s, amt)).alias(f"season{s}") for s in (1, 2, 3, 4)]
     aggs += [F.sum(F.when(cat == c, amt)).alias(total_col(c)) for c in CATEGORY_CODES]
     aggs += [F.stddev_samp(F.when(cat == c, amt)).alias(std_col(c)) for c in CATEGORY_CODES]
@@ -143,32 +170,17 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
     diversity = (rows.where(w).groupBy("consumer_id")
                  .agg(F.count_distinct("category").alias("transaction_diversity")))
     agg = agg.join(diversity, "consumer_id", "left")
-    # Most frequent window-debit hour, the smallest hour on ties; none -> 0.
-    best = F.greatest(*[F.struct(F.col(f"_hour{h}").alias("n"), F.lit(-h).alias("neg_hour"))
-                        for h in HOURS])
-    agg = agg.withColumn("peak_spending_hours", F.when(best["n"] > 0, -best["neg_hour"]))
-
-    days_span = F.when(
-        F.col("evaluation_date").isNull(), F.lit(1)
-    ).otherwise(F.greatest(
-        F.timestamp_diff("DAY", F.col("first_posted"),
-                         F.col("evaluation_date").cast("timestamp_ntz")).cast("int"),
-        F.lit(1)))
+    days_span = F.when(F.col("evaluation_date").isNull(), F.lit(1)).otherwise(
+        whole_days("first_posted", "evaluation_date"))
     zero_fill = ["max_debit_amount", "min_debit_amount", "average_debit_amount",
                  "max_credit_amount", "min_credit_amount", "average_credit_amount",
-                 "total_debit", "total_credit", "avg_balance_before_transactions",
-                 "spending_variability"] + SEASONS + [std_col(c) for c in CATEGORY_CODES]
+                 "total_debit", "total_credit", "avg_balance_before_transactions"] + SEASONS + [std_col(c) for c in CATEGORY_CODES]
     out = agg.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in zero_fill})
     out = out.withColumns({
         "days_span": days_span,
         "transaction_count": F.col("transactions_count"),
-        "peak_spending_hours": F.coalesce(F.col("peak_spending_hours"), F.lit(0)).cast("int"),
-        "transaction_diversity": F.coalesce(F.col("transaction_diversity"), F.lit(0)).cast("long"),
-        "weekend_spending_ratio": safe_div("w_weekend_debits", "w_weekday_debits"),
-        "weekday_spending_ratio": safe_div("w_weekday_debits", "w_weekend_debits"),
-        "high_spending_rate": truth(F.col("w_debits") < -1000),
         "regular_salary": F.col("paycheck_rows") >= 2,
-        "unemployment_benefits_within_90_days": F.col("unemployment_rows") > 0,
+        **trailing_results(),
     })
     out = out.withColumns({
         "average_debit_spending": safe_div("total_debit", "days_span"),
@@ -181,47 +193,60 @@ def consumer_aggregates(ledger: DataFrame, days: int = 90,
                     "unemployment_rows", "first_posted", *[f"_hour{h}" for h in HOURS])
 
 
+def active_days(ledger: DataFrame, *carried: Column) -> DataFrame:
+    """One row per consumer and day with transactions, with the gaps that end on that day.
+
+    The gap of a row is the whole number of days elapsed since the consumer's previous row in (posted_date,
+    transaction id) order. Every row of a day after its first has gap 0. Adds first_gap, gaps (their number), longest and
+    shortest, and the `carried` aggregates.
+    """
+    per_day = (ledger.groupBy("consumer_id", F.to_date("posted_date").alias("day"))
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.min("posted_date").alias("first_ts"),
+                    F.max("posted_date").alias("last_ts"), *carried))
+    before = F.lag("last_ts").over(Window.partitionBy("consumer_id").orderBy("day"))
+    zeros = F.when(F.col("n") > 1, F.lit(0.0))
+    return per_day.withColumn("first_gap", F.timestamp_diff("DAY", before, F.col("first_ts")).cast("double")).withColumns({
+        "gaps": F.col("n") - 1 + F.col("first_gap").isNotNull().cast("long"),
+        "longest": F.greatest("first_gap", zeros),
+        "shortest": F.least("first_gap", zeros),
+    })
+
+
+def gap_measures(w: Column, known: Column) -> list[Column]:
+    """Aggregates of `active_days`: of the days in the window `w`, and of all `known` ones."""
+    return [
+        F.sum(F.when(w, F.coalesce("first_gap", F.lit(0.0)))).alias("w_gap_sum"),
+        F.sum(F.when(w, F.col("gaps"))).alias("w_gaps"),
+        F.max(F.when(w, F.col("longest"))).alias("max_days_between_transactions"),
+        F.min(F.when(w, F.col("shortest"))).alias("min_days_between_transactions"),
+        F.count_if(known & (F.col("first_gap") == 1)).alias("spending_spree"),
+        F.sum(F.when(known, F.coalesce("first_gap", F.lit(0.0)))).alias("gap_sum"),
+        F.sum(F.when(known, F.col("gaps"))).alias("gap_count"),
+    ]
+
+
+def gap_results() -> dict[str, Column]:
+    """Columns that follow from `gap_measures`, 0 where undefined."""
+    return {
+        "avg_days_between_transactions": safe_div("w_gap_sum", "w_gaps"),
+        "max_days_between_transactions": F.coalesce("max_days_between_transactions", F.lit(0.0)),
+        "min_days_between_transactions": F.coalesce("min_days_between_transactions", F.lit(0.0)),
+        "spending_spree": F.col("spending_spree"),
+        "transaction_gap": safe_div("gap_sum", "gap_count"),
+    }
+
+
 def day_gaps(ledger: DataFrame, days: int = 90) -> DataFrame:
     """Gap measures per consumer from a (consumer, day) pre-aggregate.
 
-    The gap of a row is the whole number of days elapsed since the consumer's
-    previous row in (posted_date, transaction id) order. Returns
-    avg/max/min_days_between_transactions (over rows in the trailing window),
+    Returns avg/max/min_days_between_transactions (over rows in the trailing window),
     spending_spree (gaps of exactly one day) and transaction_gap (mean gap
     over full history), 0 where undefined.
     """
-    per_day = (ledger.groupBy("consumer_id", F.to_date("posted_date").alias("day"))
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.min("posted_date").alias("first_ts"),
-                    F.max("posted_date").alias("last_ts"),
-                    F.max("evaluation_date").alias("evaluation_date")))
-    by_day = Window.partitionBy("consumer_id").orderBy("day")
-    prev_last = F.lag("last_ts").over(by_day)
-    g = F.timestamp_diff("DAY", prev_last, F.col("first_ts"))
-    per_day = per_day.withColumn("g", g.cast("double"))
+    per_day = active_days(ledger, F.max("evaluation_date").alias("evaluation_date"))
     in_w = (F.col("evaluation_date").isNotNull()
             & (F.col("day") >= F.date_sub("evaluation_date", days))
             & (F.col("day") <= F.col("evaluation_date")))
-    # Every row of the day after the first has gap 0.
-    n_gaps = F.col("n") - 1 + F.col("g").isNotNull().cast("long")
-    gap_sum = F.coalesce(F.col("g"), F.lit(0.0))
-    zeros = F.when(F.col("n") > 1, F.lit(0.0))
-    day_max = F.greatest(F.col("g"), zeros)
-    day_min = F.least(F.col("g"), zeros)
-    agg = per_day.groupBy("consumer_id").agg(
-        F.sum(F.when(in_w, gap_sum)).alias("w_gap_sum"),
-        F.sum(F.when(in_w, n_gaps)).alias("w_gaps"),
-        F.max(F.when(in_w, day_max)).alias("max_days_between_transactions"),
-        F.min(F.when(in_w, day_min)).alias("min_days_between_transactions"),
-        F.count_if(F.col("g") == 1).alias("spending_spree"),
-        F.sum(gap_sum).alias("gap_sum"),
-        F.sum(n_gaps).alias("gaps"),
-    )
-    return agg.select(
-        "consumer_id",
-        safe_div("w_gap_sum", "w_gaps").alias("avg_days_between_transactions"),
-        F.coalesce("max_days_between_transactions", F.lit(0.0)).alias("max_days_between_transactions"),
-        F.coalesce("min_days_between_transactions", F.lit(0.0)).alias("min_days_between_transactions"),
-        "spending_spree",
-        safe_div("gap_sum", "gaps").alias("transaction_gap"),
-    )
+    return per_day.groupBy("consumer_id").agg(*gap_measures(in_w, F.lit(True))).select(
+        "consumer_id", *[value.alias(name) for name, value in gap_results().items()])

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlens.jobs import cashflow, eda, evaluation, features, ledger, market
+from ledgerlens.jobs import cashflow, eda, evaluation, features, history, ledger, market
 from tests.compare import assert_same, duck
 
 CHECKS = [
@@ -53,6 +53,8 @@ CHECKS = [
     (eda.consumer_aggregates_joined, eda.CONSUMER_AGGREGATES_JOINED_SQL, ["masked_transaction_id"]),
     (eda.label_encoding, eda.LABEL_ENCODING_SQL, ["masked_transaction_id"]),
     (cashflow.consumer_monthly_cashflow, cashflow.MONTHLY_CASHFLOW_SQL, ["consumer_id", "month"]),
+    (history.consumer_balance_history, history.BALANCE_HISTORY_SQL, ["consumer_id", "month"]),
+    (history.recurring_cashflows, history.RECURRING_CASHFLOWS_SQL, ["consumer_id", "category", "direction"]),
     (market.market_clean, market.MARKET_CLEAN_SQL, ["date"]),
     (market.market_indicators, market.MARKET_INDICATORS_SQL, ["date"]),
     (market.spending_calendar, market.SPENDING_CALENDAR_SQL, ["date"]),
