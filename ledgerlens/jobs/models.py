@@ -23,6 +23,7 @@ from ledgerlens.jobs.features import yearly_blocks
 from ledgerlens.jobs.market import MARKET_FEATURES, market_join
 from ledgerlens.operators import eda as X
 from ledgerlens.operators.evaluate import auc, calibration
+from ledgerlens.operators.explain import explained, leaves_of
 from ledgerlens.operators.stats import standardize
 from ledgerlens.plans import features as FT
 from ledgerlens.plans import models as MD
@@ -234,15 +235,18 @@ def selected_feature_refit(spark: SparkSession, folder: str) -> DataFrame:
                                  "n_features int, auc double, accuracy double")
 
 
-def consumer_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on 80% of labelled consumers, save, reload and score the other 20%."""
+def saved_scorer(spark: SparkSession, folder: str, out: str) -> tuple[PipelineModel, DataFrame, list[str]]:
+    """The default model trained on 80% of labelled consumers, saved and reloaded, the other 20%, and the features."""
     data, cols = training_table(spark, tables(spark, folder))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
+    MD.scaled_gbt_pipeline(cols, train.count(), **MD.DEFAULT_GBT).fit(train).write().overwrite().save(f"{out}/model")
+    return PipelineModel.load(f"{out}/model"), test, cols
+
+
+def consumer_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on 80% of labelled consumers, save, reload and score the other 20%."""
     out = new_output_dir(spark, "consumer_scoring")
-    g = MD.DEFAULT_GBT
-    MD.scaled_gbt_pipeline(cols, train.count(), **g).fit(train) \
-        .write().overwrite().save(f"{out}/model")
-    model = PipelineModel.load(f"{out}/model")
+    model, test, _ = saved_scorer(spark, folder, out)
     scored = MD.probability_of_one(model.transform(test)).select(
         "consumer_id", "label", "probability")
     scored.write.mode("overwrite").parquet(f"{out}/scores")
@@ -252,6 +256,15 @@ def consumer_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def score_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feature adds to the log-odds of default of every held-out consumer, written."""
+    out = new_output_dir(spark, "score_explanations")
+    model, test, cols = saved_scorer(spark, folder, out)
+    leaves = leaves_of(spark, model.stages[-1], f"{out}/trees")
+    explained(MD.probability_of_one(model.transform(test)), leaves, cols).write.parquet(f"{out}/explanations")
+    return spark.read.parquet(f"{out}/explanations")
+
+
 def holdout_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score unlabelled consumers with a model trained on every labelled one."""
     t = tables(spark, folder)
