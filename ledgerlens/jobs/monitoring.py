@@ -16,9 +16,11 @@ from ledgerlens.operators.consumer import (
     BEHAVIOUR, DAILY_RATE, SEASONS, SIGN_SPLIT, TRAILING, avg_col, consumer_aggregates, day_gaps, std_col,
 )
 from ledgerlens.operators.ledger import with_consumer
+from ledgerlens.operators.screening import screened
 from ledgerlens.plans import features as FT
 from ledgerlens.plans import models as MD
 from ledgerlens.session import new_output_dir
+from ledgerlens.sources import Tables
 
 
 def with_month(frame: DataFrame) -> DataFrame:
@@ -40,21 +42,39 @@ def monthly_moments(frame: DataFrame, features: dict[str, Column]) -> DataFrame:
         for name in features]))).select("month", "feature", "consumers", "mean", "std")
 
 
-def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean and deviation of every consumer feature per month of evaluation, written."""
-    t = tables(spark, folder)
+def watched_features(t: Tables) -> tuple[DataFrame, dict[str, Column]]:
+    """A row per consumer, and the features that are watched and screened."""
     wide = market_join(FT.feature_row(staged_clean(t), t.consumers()), t.quotes(), t.events())
     names = [*SIGN_SPLIT, *DAILY_RATE, *TRAILING, *BEHAVIOUR, *SEASONS, *FT.POPULATION_CV, "credit_rate_change",
              *(c for layer in FT.SCALAR_LAYERS.values() for c in layer()), *MARKET_FEATURES]
     features = {c: F.col("transactions_count" if c == "transaction_count" else c) for c in names}
     for code in CATEGORY_CODES:
         features |= {f"average_{code}": F.col(avg_col(code)), f"std_{code}": F.col(std_col(code))}
+    return wide, features
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and deviation of every consumer feature per month of evaluation, written."""
+    wide, features = watched_features(tables(spark, folder))
     out = new_output_dir(spark, "feature_drift_by_month")
     dated = with_month(wide.where(F.col("evaluation_date").isNotNull()))
     monthly_moments(dated, features).write.parquet(out)
     return spark.read.parquet(out)
 
 
+def feature_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each feature alone separates defaulters, and which feature it repeats, written."""
+    t = tables(spark, folder)
+    wide, features = watched_features(t)
+    labels = t.consumers().where(F.col("FPF_TARGET").isNotNull() & product_of("masked_consumer_id").isNotNull()).select(
+        F.col("masked_consumer_id").alias("consumer_id"), F.col("FPF_TARGET").cast("int").alias("label"))
+    out = new_output_dir(spark, "feature_screening")
+    rows = wide.join(labels, "consumer_id").select("label", *[c.alias(name) for name, c in features.items()])
+    MD.clean_features(rows, list(features)).write.parquet(f"{out}/rows")
+    screened(spark.read.parquet(f"{out}/rows"), list(features)).write.parquet(f"{out}/features")
+    return spark.read.parquet(f"{out}/features")
+
+
 # ---------------------------------------------------------------- backtest through time
 
 SHARES = {"high_value_transactions_ratio": 0.75, "low_value_transactions_ratio": 0.25}
@@ -102,12 +122,9 @@ def cv_where(column: str, known: Column) -> Column:
 
 def as_known_in(base: DataFrame, number: int, statistics: dict) -> tuple[DataFrame, list[str]]:
     """The consumers' features with the population statistics of one month, and their names."""
-    known = base.withColumns({name: F.lit(value).cast("double") for name, value in statistics.items()}
-                             | {name: F.col(f"{number}_{name}") for name in SHARES})
-    layers = {name: value for layer in FT.SCALAR_LAYERS.values() for name, value in layer().items()}
-    names = [*SIGN_SPLIT, *DAILY_RATE, *TRAILING, *BEHAVIOUR, *SEASONS, *FT.POPULATION_CV, *FT.CATEGORY_FEATURES, *layers]
-    names = list(dict.fromkeys(names))
-    return MD.clean_features(known.withColumns(layers), names), names
+    known, names = FT.features_given(base, {name: F.lit(value).cast("double") for name, value in statistics.items()}
+                                     | {name: F.col(f"{number}_{name}") for name in SHARES})
+    return MD.clean_features(known, names), names
 
 
 def backtest(rows: DataFrame, settings: dict | None = None) -> DataFrame:

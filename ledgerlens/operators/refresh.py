@@ -1,7 +1,7 @@
 """Stored consumer features, brought up to date batch by batch.
 
-A batch touches the consumers that its rows name and those that its transaction
-ids belonged to before. Only their rows are read from the clean ledger and
+A batch changes the consumers of its new or restated transactions and those that such
+transactions belonged to before. Only their rows are read from the clean ledger and
 aggregated again, since a restated amount can lower a maximum, which no sum of
 differences shows. All other consumers keep their stored row.
 
@@ -45,30 +45,44 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return read_buckets(spark, path, current_version(spark, path), empty.schema)
 
 
-def refresh_features(batch: DataFrame, consumers: DataFrame, categories: DataFrame, clean_path: str,
-                     quarantine_path: str, features_path: str) -> None:
-    """Merge raw batch rows (read with `read_txn`) into the clean ledger and the features of the consumers they touch.
+def batch_changes(batch: DataFrame, consumers: DataFrame, categories: DataFrame, clean_path: str
+                  ) -> tuple[DataFrame, DataFrame]:
+    """The consumers whose clean rows differ once raw `batch` rows are merged, and all of their rows after it.
 
-    The last row of a transaction id counts, and removes the transaction if it is invalid. A consumer left
-    without clean rows leaves the feature table. A batch applied again changes nothing.
+    The last row of a transaction id counts, and removes the transaction if it is invalid. Copies of known rows change nothing.
     """
     spark = batch.sparkSession
-    staged = new_output_dir(spark, "feature_refresh")
+    staged = new_output_dir(spark, "batch_changes")
     validate(latest_per_id(batch), consumers, categories).write.parquet(f"{staged}/winners")
     winners = spark.read.parquet(f"{staged}/winners")
-    ledger = read_clean(spark, clean_path)
+    ledger = read_clean(spark, clean_path).select(*CLEAN_COLUMNS)
     carried = winners.select(F.col("masked_transaction_id").alias("carried"))
     is_carried = F.col("masked_transaction_id").eqNullSafe(F.col("carried"))
     valid = winners.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     former = ledger.join(carried, is_carried, "left_semi")
-    valid.select("consumer_id").union(former.select("consumer_id")).distinct().write.parquet(f"{staged}/touched")
-    touched = spark.read.parquet(f"{staged}/touched")
-
-    version = current_version(spark, features_path)
-    buckets = [r[0] for r in touched.select(id_bucket(version.buckets, "consumer_id")).distinct().collect()]
+    differing = valid.subtract(former).union(former.subtract(valid))
+    differing.select("consumer_id").distinct().write.parquet(f"{staged}/changed")
+    changed = spark.read.parquet(f"{staged}/changed")
+    kept = ledger.join(changed, "consumer_id", "left_semi").join(carried, is_carried, "left_anti")
+    return changed, kept.unionByName(valid.join(changed, "consumer_id", "left_semi"))
+
+
+def replace_consumers(path: str, changed: DataFrame, fresh: DataFrame) -> None:
+    """Put `fresh` rows in the place of the changed consumers' rows in the table at `path`."""
+    spark = changed.sparkSession
+    version = current_version(spark, path)
+    buckets = [r[0] for r in changed.select(id_bucket(version.buckets, "consumer_id")).distinct().collect()]
     if buckets:
-        rows = ledger.join(touched, "consumer_id", "left_semi").join(carried, is_carried, "left_anti").unionByName(valid)
-        fresh = stored_features(rows, consumers)
-        kept = read_buckets(spark, features_path, version, fresh.schema, buckets).join(touched, "consumer_id", "left_anti")
-        replace_buckets(kept.unionByName(fresh), features_path, version, buckets, "consumer_id")
-    upsert_batch(spark, batch, consumers, categories, clean_path, quarantine_path, rule="latest_wins")
+        kept = read_buckets(spark, path, version, fresh.schema, buckets).join(changed, "consumer_id", "left_anti")
+        replace_buckets(kept.unionByName(fresh), path, version, buckets, "consumer_id")
+
+
+def refresh_features(batch: DataFrame, consumers: DataFrame, categories: DataFrame, clean_path: str,
+                     quarantine_path: str, features_path: str) -> None:
+    """Merge raw batch rows (read with `read_txn`) into the clean ledger and the features of the consumers they change.
+
+    A consumer left without clean rows leaves the feature table. A batch applied again changes nothing.
+    """
+    changed, rows = batch_changes(batch, consumers, categories, clean_path)
+    replace_consumers(features_path, changed, stored_features(rows, consumers))
+    upsert_batch(batch.sparkSession, batch, consumers, categories, clean_path, quarantine_path, rule="latest_wins")

@@ -313,5 +313,15 @@ def feature_row(clean: DataFrame, consumers: DataFrame, days: int = 90,
     return wide.select(*cols)
 
 
-__all__ = ["base_features", "feature_row", "population_stats", "with_population_stats",
+def features_given(base: DataFrame, statistics: dict[str, Column]) -> tuple[DataFrame, list[str]]:
+    """The features that need only a consumer's own rows and the given population statistics, and their names.
+
+    `base` holds the aggregates of `base_features`. The change against the previous consumer is no such feature.
+    """
+    layers = {name: value for layer in SCALAR_LAYERS.values() for name, value in layer().items()}
+    names = dict.fromkeys([*SIGN_SPLIT, *DAILY_RATE, *TRAILING, *BEHAVIOUR, *SEASONS, *POPULATION_CV, *CATEGORY_FEATURES, *layers])
+    return base.withColumns(statistics).withColumns(layers), list(names)
+
+
+__all__ = ["base_features", "feature_row", "features_given", "population_stats", "with_population_stats",
            "SCALAR_LAYERS", "QUANTILE_FLAGS", "POPULATION_CV", "DAILY_RATE", "CATEGORY_PIVOT"]
