@@ -24,10 +24,16 @@ SCORE_SCHEMA = "consumer_id string, rescored boolean, previous_probability doubl
 
 
 def own_aggregates(clean: DataFrame, consumers: DataFrame, amounts: dict) -> DataFrame:
-    """The aggregates of consumers with a product; `amounts` holds the quartiles that large and small amounts are measured by."""
+    """The aggregates of consumers with a product; `amounts` holds the quartiles that large and small amounts are measured by.
+
+    They are written, since one plan for them and all features made of them is too large for code generation.
+    """
+    spark = clean.sparkSession
     rows = with_consumer(clean.where(product_of("consumer_id").isNotNull()), consumers)
-    return consumer_aggregates(rows, amount_q75=amounts["amount_q75"], amount_q25=amounts["amount_q25"]).join(
-        day_gaps(rows), "consumer_id", "left")
+    staged = new_output_dir(spark, "scorer_aggregates")
+    consumer_aggregates(rows, amount_q75=amounts["amount_q75"], amount_q25=amounts["amount_q25"]).join(
+        day_gaps(rows), "consumer_id", "left").write.parquet(staged)
+    return spark.read.parquet(staged)
 
 
 def model_input(base: DataFrame, statistics: dict) -> tuple[DataFrame, list[str]]:
@@ -40,9 +46,7 @@ def train_scorer(clean: DataFrame, consumers: DataFrame, path: str, settings: di
     spark = clean.sparkSession
     q = quantiles(clean, "amount", [0.25, 0.75])
     statistics = {"amount_q25": q[0.25], "amount_q75": q[0.75]}
-    staged = new_output_dir(spark, "scorer_aggregates")
-    own_aggregates(clean, consumers, statistics).write.parquet(staged)
-    base = spark.read.parquet(staged)
+    base = own_aggregates(clean, consumers, statistics)
     statistics |= FT.population_stats(base).first().asDict()
     spark.createDataFrame([tuple(statistics.values())], ", ".join(f"{c} double" for c in statistics)).write.parquet(
         f"{path}/statistics")
