@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import flag, parse_number
-from ledgerlens.operators.series import ewma_expr
+from ledgerlens.operators.series import exponential_mean
 
 EMA_ALPHA = 2.0 / 11.0  # span 10
 
@@ -37,7 +37,9 @@ def indicators(prices: DataFrame) -> DataFrame:
     rng = F.col("high") - F.col("low")
     last30 = by_date.rowsBetween(-29, 0)
     last252 = by_date.rowsBetween(-251, 0)
-    base = prices.where(F.col("date").isNotNull()).withColumn("spx_daily_range", rng)
+    base = prices.where(F.col("date").isNotNull()).withColumn("spx_daily_range", rng).withColumn(
+        "place", F.count("spx_daily_range").over(by_date))
+    base = exponential_mean(base, [], ["date"], "spx_daily_range", EMA_ALPHA, "spx_ema_volatility", "place")
     return base.select(
         "date", "close", "spx_daily_range",
         flag(close > F.col("open")).alias("spx_market_up"),
@@ -46,7 +48,7 @@ def indicators(prices: DataFrame) -> DataFrame:
         F.lag(close, 1).over(by_date).alias("spx_lag1_close"),
         F.lag(close, 5).over(by_date).alias("spx_lag5_close"),
         F.lead(close, 5).over(by_date).alias("spx_lead_5day"),
-        ewma_expr("spx_daily_range", "date", EMA_ALPHA).alias("spx_ema_volatility"),
+        "spx_ema_volatility",
         F.when(F.count(close).over(last252) >= 10, F.avg(close).over(last252))
         .alias("spx_rolling_mean_close"),
         F.coalesce(F.try_divide(close, F.lag(close, 5).over(by_date)) - 1, F.lit(0.0))

@@ -9,6 +9,8 @@ with one row per range (a bound set by the partition count).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +40,32 @@ def lag_in_global_order(df: DataFrame, order_col: str, value_col: str, out_col:
             .drop("_range", "_prev", "_first", "_carry"))
 
 
-def ewma_expr(value_col: str, order_col: str, alpha: float) -> F.Column:
-    """Exponentially weighted mean, y_t = (1-alpha) y_{t-1} + alpha x_t, y_0 = x_0.
+def exponential_mean(df: DataFrame, keys: list[str], order_cols: list[str], value: str, alpha: float,
+                     out_col: str, place: str, first: int = 1) -> DataFrame:
+    """Exponentially weighted mean of `value` within `keys`, y_t = (1-alpha) y_{t-1} + alpha x_t, y_0 = x_0.
+
+    `place` counts the values up to and including each row; the first value of
+    a key stands at `first`. Nulls are skipped: the mean stays as it was, and is
+    null before the first value. `order_cols` must be unique within a key and
+    keys must not be null.
 
-    Nulls are skipped: the mean stays as it was, and is null before the first
-    value. Each row folds all values before it, which suits a series of days.
+    The work is linear and one key spans many tasks: values are summed in
+    blocks so long that whatever lies before the previous block weighs less
+    than e^-80. Each block needs only its own sums and the previous total.
     """
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    values = F.collect_list(F.col(value_col)).over(w)
-    return F.aggregate(values, F.get(values, F.lit(0)), lambda acc, x: acc * (1 - alpha) + x * alpha)
+    keep = 1 - alpha
+    length = math.ceil(-80 / math.log(keep))
+    step = F.pmod(F.col(place), F.lit(length))
+    weight = F.when(F.col(place) == first, 1.0).otherwise(alpha)
+    rows = df.withColumns({"_block": F.floor(F.col(place) / length),
+                           "_term": F.col(value) * weight * F.pow(F.lit(keep), -step)})
+    before = rows.groupBy(*keys, "_block").agg((F.sum("_term") * keep ** length).alias("_before"))
+    inside = (Window.partitionBy(*keys, "_block").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.coalesce(F.sum("_term").over(inside), F.lit(0.0)) + F.coalesce("_before", F.lit(0.0))
+    return (rows.join(before.withColumn("_block", F.col("_block") + 1), [*keys, "_block"], "left")
+            .withColumn(out_col, F.when(F.col(place) >= first, total * F.pow(F.lit(keep), step)))
+            .drop("_block", "_term", "_before"))
 
 
 def running_sums(df: DataFrame, keys: list[str], order_cols: list[str],

@@ -13,7 +13,7 @@ from ledgerlens.operators.consumer import consumer_aggregates, day_gaps
 from ledgerlens.operators.eda import fixed_histogram
 from ledgerlens.operators.ledger import clean_ledger, latest_per_id, ledger_outcomes
 from ledgerlens.operators.market import clean_quotes, indicators
-from ledgerlens.operators.series import keyed_running_series, lag_in_global_order, running_sums
+from ledgerlens.operators.series import exponential_mean, keyed_running_series, lag_in_global_order, running_sums
 from ledgerlens.operators.stats import downcast_doubles, exact_quantiles, quantiles
 
 TS = dt.datetime
@@ -280,16 +280,16 @@ def test_per_key_series_on_multi_row_keys_matches_pandas(spark):
         assert list(got[c]) == pytest.approx(list(expected), rel=1e-9, abs=1e-9), c
 
 
-def test_exponential_mean_uses_every_value_and_skips_nulls(spark):
-    from ledgerlens.operators.series import ewma_expr
-
-    values = [None, 5.0, None] + [float(i % 7) for i in range(1200)]
-    rows = spark.createDataFrame(list(enumerate(values)), "day int, x double")
-    found = [r.y for r in rows.select("day", ewma_expr("x", "day", 0.001).alias("y")).orderBy("day").collect()]
-    mean = None
-    for value, y in zip(values, found, strict=True):
-        mean = value if mean is None else mean if value is None else mean * 0.999 + value * 0.001
-        assert y == mean or abs(y - mean) < 1e-9
+@pytest.mark.parametrize("alpha,n", [(0.001, 100_000), (0.18, 1200), (0.9, 500)])
+def test_exponential_mean_matches_pandas_and_skips_nulls(spark, alpha, n):
+    values = [None, 5.0, None] + [float(i % 7) if i % 11 else None for i in range(n)]
+    rows = pd.DataFrame({"key": "a", "day": range(len(values)), "x": values})
+    rows["place"] = rows.x.notna().cumsum()
+    df = spark.createDataFrame([(r.key, r.day, None if pd.isna(r.x) else r.x, r.place) for r in rows.itertuples()],
+                               "key string, day int, x double, place long")
+    found = exponential_mean(df, ["key"], ["day"], "x", alpha, "y", "place").toPandas().sort_values("day")
+    expected = rows.x.ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
+    pd.testing.assert_series_equal(found.y.reset_index(drop=True), expected, check_names=False, rtol=1e-9)
 
 
 def test_value_on_an_inner_edge_goes_to_the_lower_bin(spark):

@@ -55,6 +55,7 @@ CHECKS = [
     (cashflow.consumer_monthly_cashflow, cashflow.MONTHLY_CASHFLOW_SQL, ["consumer_id", "month"]),
     (history.consumer_balance_history, history.BALANCE_HISTORY_SQL, ["consumer_id", "month"]),
     (history.recurring_cashflows, history.RECURRING_CASHFLOWS_SQL, ["consumer_id", "category", "direction"]),
+    (history.unusual_transactions, history.UNUSUAL_TRANSACTIONS_SQL, ["masked_transaction_id"]),
     (market.market_clean, market.MARKET_CLEAN_SQL, ["date"]),
     (market.market_indicators, market.MARKET_INDICATORS_SQL, ["date"]),
     (market.spending_calendar, market.SPENDING_CALENDAR_SQL, ["date"]),
