@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import ledger as L
-from ledgerlens.session import allow_wide_codegen, new_output_dir, shared_dir
+from ledgerlens.session import new_output_dir, prepare, shared_dir
 from ledgerlens.sources import Tables
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
     shared_dir(spark)
-    allow_wide_codegen(spark)
+    prepare(spark)
     return Tables(spark, folder)
 
 

@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 # generated method grows too large.
 WIDE_CODEGEN_FIELDS = "1000"
 
+# By default Spark leaves a skewed join whole when an aggregate on the same key
+# follows, so one task would join and reduce all rows of a hot consumer. With
+# this setting the join is split, and its parts are reduced before they meet.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Settings every job relies on: ANSI arithmetic stays on (ratios use
 # try_divide), adaptive execution re-plans joins and splits skewed partitions,
 # and timestamps carry no zone.
@@ -20,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    SPLIT_HOT_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
@@ -27,10 +33,11 @@ DEFAULT_CONF = {
 }
 
 
-def allow_wide_codegen(spark: SparkSession) -> None:
-    """Raise the code-generation field limit unless the session has set it."""
-    if spark.conf.get("spark.sql.codegen.maxFields", None) is None:
-        spark.conf.set("spark.sql.codegen.maxFields", WIDE_CODEGEN_FIELDS)
+def prepare(spark: SparkSession) -> None:
+    """Settings for wide aggregates and hot keys, unless the session has set them."""
+    for name in ("spark.sql.codegen.maxFields", SPLIT_HOT_KEYS):
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, DEFAULT_CONF[name])
 
 
 def get_session(app_name: str = "ledgerlens", master: str | None = None,
