@@ -12,6 +12,7 @@ those words are looked at.
 from __future__ import annotations
 
 import math
+from bisect import bisect
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +28,20 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Notices as their licenses word them.
+# Notices as the licenses themselves word them.
 TEMPLATES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in "
-                 "compliance with the License. You may obtain a copy of the License at"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
+            "and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+                 "in compliance with the License. You may obtain a copy of the License at"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation"),
+            "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
+            "License, or (at your option) any later version."),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution NonCommercial 4.0 "
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                  "International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 "
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
                  "International License"),
 ]
 
@@ -80,29 +81,39 @@ class Template:
         self.prefix = self.ids[:self.size - self.least + 1]
         self.window = math.ceil(len(hashes) / threshold)
 
-    def blocks(self, found: np.ndarray, places: np.ndarray, text: np.ndarray):
-        """(text, first word, last word, share) of the best block around each group of prefix words.
+    def blocks(self, found: np.ndarray, places: np.ndarray, text: np.ndarray) -> list[tuple]:
+        """(text, share, first word, last word) of every matching block; none overlaps a better one.
 
         `found` are vocabulary words, `places` their word positions over all
         texts and `text` the texts they are in.
         """
         mine = np.flatnonzero(np.isin(found, self.ids))
         found, places, text = found[mine], places[mine], text[mine]
-        best: dict[tuple[int, int], tuple] = {}
-        for hit in np.flatnonzero(np.isin(found, self.prefix)):
-            first = np.searchsorted(places, places[hit] - self.window + 1)
-            for start in range(first, hit + 1):
-                if text[start] != text[hit]:
-                    continue
-                stop = np.searchsorted(places, places[start] + self.window)
-                stop = min(stop, np.searchsorted(text, text[hit], "right"))
-                if stop - start < self.least:
-                    continue
-                share = len(np.unique(found[start:stop])) / self.size
-                key = (int(text[hit]), int(places[hit]) // self.window)
-                if share * self.size >= self.least and share > best.get(key, (0.0,))[0]:
-                    best[key] = (share, int(places[start]), int(places[stop - 1]))
-        return [(doc, *block) for (doc, _), block in best.items()]
+        hits = np.flatnonzero(np.isin(found, self.prefix))
+        # Windows that reach a rare word, each looked at once.
+        near = np.zeros(len(found) + 1, np.int64)
+        np.add.at(near, np.maximum(np.searchsorted(places, places[hits] - self.window + 1),
+                                   np.searchsorted(text, text[hits])), 1)
+        np.add.at(near, hits + 1, -1)
+        starts = np.flatnonzero(np.cumsum(near) > 0)
+        stops = np.minimum(np.searchsorted(places, places[starts] + self.window),
+                           np.searchsorted(text, text[starts], "right"))
+        enough = stops - starts >= self.least
+        matches = []
+        for start, stop in zip(starts[enough], stops[enough], strict=True):
+            held, at = np.unique(found[start:stop], return_index=True)
+            if len(held) >= self.least:
+                first, last = int(places[start]), int(places[start + at.max()])
+                matches.append((-len(held), last, -first, int(text[start])))
+        taken, blocks = [], []
+        # Of equal ones the earliest end comes first, so that notices in a row are told apart.
+        for held, last, first, doc in sorted(matches):
+            at = bisect(taken, (-first, last))
+            if (at and taken[at - 1][1] >= -first) or (at < len(taken) and taken[at][0] <= last):
+                continue
+            taken.insert(at, (-first, last))
+            blocks.append((doc, -held / self.size, -first, last))
+        return blocks
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,

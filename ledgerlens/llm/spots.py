@@ -8,12 +8,13 @@ prose share most signatures. Everything here is built from column functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import texts_of
+from ledgerlens.llm.common import checkpointed, texts_of
 
 # Common words of English, German, French and Spanish that anchor signatures.
 ANCHORS = (
@@ -109,3 +110,45 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id, text and signature set of each document; a null text counts as empty."""
     return texts_of(docs).withColumn("signatures", signatures(F.col("text")))
+
+
+def similar_pairs(docs: DataFrame, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Documents whose signature sets reach a Jaccard similarity of `least`.
+
+    Returns (members, pairs). Members name for each document the smallest
+    doc_id with the same signatures; empty texts and repeated rows are alike.
+    Pairs (a, b, likeness) link those representatives, a before b, and leave
+    none out. A row without doc_id counts as a member but represents others
+    only where none of them has one.
+
+    Sets are dealt into bands of length, so wide that similar sets lie in the
+    same band or in neighbouring ones. There they meet by their rarest
+    signatures: similar sets share at least one of these.
+    """
+    found = fingerprints(docs).select("doc_id", "signatures")
+    classes = checkpointed(found.groupBy("signatures").agg(F.min("doc_id").alias("of"))
+                           .withColumn("class", F.xxhash64("signatures")))
+    members = found.select("doc_id", F.xxhash64("signatures").alias("class")).join(
+        classes.select("class", F.col("of").alias("representative")), "class").drop("class")
+
+    size = F.size("signatures")
+    held = classes.select("class", size.alias("size"), F.explode("signatures").alias("signature"))
+    # Signatures of a single set link nothing, but they count as its rarest.
+    shared = held.groupBy("signature").agg(F.count("*").alias("uses")).where("uses > 1")
+    ranked = held.join(shared, "signature").groupBy("class", "size").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "signature"))).alias("shared"))
+    rare = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
+    alone = F.col("size") - F.size("shared")
+    keys = ranked.where(rare > alone).select(
+        "class", "size", F.floor(F.log("size") / -math.log(least) + 1e-9).alias("band"),
+        F.explode(F.slice("shared", F.lit(1), (rare - alone).cast("int"))["signature"]).alias("signature"))
+    sought = keys.select(F.col("class").alias("other"), F.col("size").alias("other_size"), "signature",
+                         F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
+    fits = (F.struct("size", "class") < F.struct("other_size", "other")) & (F.col("size") >= F.col("other_size") * least - 1e-9)
+    met = keys.join(sought, ["band", "signature"]).where(fits).select("class", "other").distinct()
+    sides = [classes.select(F.col("class").alias(c), F.col("of").alias(f"{c}_of"), F.col("signatures").alias(f"{c}_set"))
+             for c in ("class", "other")]
+    near = met.join(sides[0], "class").join(sides[1], "other").withColumn(
+        "likeness", likeness(F.col("class_set"), F.col("other_set"), least - 1e-9)).where(F.col("likeness") >= least)
+    return members, near.select(F.least("class_of", "other_of").alias("a"), F.greatest("class_of", "other_of").alias("b"),
+                                "likeness")
