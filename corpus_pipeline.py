@@ -21,6 +21,8 @@ from ledgerlens.session import new_output_dir
 
 # Names a row by all its values, since doc_ids may repeat or be missing.
 ROW = "row named by its values"
+# Names that no column of the documents has.
+KEPT, TIMES = "text without passages", "one for each copy"
 
 
 def named_rows(docs: DataFrame) -> DataFrame:
@@ -41,20 +43,28 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of over 50 words that other documents, or they themselves, hold again."""
-    left = texts_without_passages(docs).select(F.col("key").alias(ROW), F.col("kept").cast("string").alias("kept"))
+    """Documents without the passages of over 50 words that other documents, or they themselves, hold again.
+
+    Null and empty texts stay as they are. n_chars, where there is one, follows the text.
+    """
+    left = texts_without_passages(docs).select(F.col("key").alias(ROW), F.col("kept").cast("string").alias(KEPT))
     edited = docs.withColumn(ROW, text_key()).join(left, ROW, "left")
-    text = F.coalesce("kept", "text")
-    columns = {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
+    text = F.coalesce(KEPT, "text")
+    columns = {"text": text}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
     return edited.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them.
+
+    Repeated rows each count, a missing source is a source of its own, and texts without words are sampled like others.
+    """
     mix = mix_sources(docs.select(F.xxhash64(*docs.columns).alias("doc_id"), "source", "text"))
     copies = mix.groupBy(F.col("doc_id").alias(ROW)).agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
-    taken = named_rows(docs).join(copies.select(ROW, F.array_repeat(F.lit(0), F.col("copies")).alias("times")), ROW)
-    return taken.select(*docs.columns, F.explode("times")).drop("col")
+    taken = named_rows(docs).join(copies.select(ROW, F.array_repeat(F.lit(0), F.col("copies")).alias(TIMES)), ROW)
+    return taken.select(*docs.columns, F.explode(TIMES).alias(ROW)).drop(ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
