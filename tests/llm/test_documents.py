@@ -14,7 +14,7 @@ from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.repeats import text_key, texts_without_passages, texts_without_repeats
-from ledgerlens.llm.similar import similar_groups
+from ledgerlens.llm.similar import cross_pairs, dealt_by_size, similar_groups
 from ledgerlens.llm.token_store import read_token_store, write_token_store
 from ledgerlens.llm.words import word_hash
 from ledgerlens.session import new_output_dir
@@ -60,6 +60,25 @@ def test_groups_match_all_pairs(docs):
     assert found == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_rows_meet_once_in_groups_of_bounded_size(spark):
+    rng = random.Random(8)
+    sets = {}
+    for i in range(240):
+        near = set(sets[i - 1]) if i % 3 else set(rng.sample(range(10_000), rng.choice([1, 4, 20, 24, 30, 38, 90])))
+        sets[i] = sorted(near - set(rng.sample(sorted(near), len(near) // 9)) | {10_000 + i})
+    part = {i: i // 2 for i in sets}
+    rows = spark.createDataFrame([(i, part[i], len(s), s[-1], s) for i, s in sets.items()],
+                                 "row long, part long, size long, last long, shingles array<long>")
+    dealt, groups = dealt_by_size(rows, 0.8, 300)
+    held = {r.group: r.n for r in dealt.where("not asks").groupBy("group").agg(F.sum(F.size("shingles")).alias("n")).collect()}
+    assert groups >= 12 and max(held.values()) < 900 and sum(held.values()) == sum(map(len, sets.values()))
+    found = [tuple(sorted(r)) for r in cross_pairs(rows, 0.8, 300).collect()]
+    similar = {(a, b) for a in sets for b in sets if a < b and part[a] != part[b]
+               and 10 * len(set(sets[a]) & set(sets[b])) >= 8 * len(set(sets[a]) | set(sets[b]))}
+    assert len(found) == len(set(found)) and set(found) >= similar and len(similar) > 20
+    assert cross_pairs(rows.limit(0), 0.8).count() == 0
+
+
 def test_repeats_match_counted_windows(docs):
     data = [(text or "").encode() for text in made_up_texts()]
     counts = Counter(d[p:p + 400] for d in data for p in range(len(d) - 399))
