@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from ledgerlens.llm import quality
 from ledgerlens.llm.queries import quality_scores
 from ledgerlens.llm.quality import fit_quality_model, keep_good, score_quality
 
@@ -39,3 +40,13 @@ def test_odd_rows_are_scored_and_kept_whole(spark):
         alike = fit_quality_model(few, labels)
         assert len({r.score for r in score_quality(docs, alike).collect()}) == 1
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def test_the_sample_stays_with_the_tasks(spark, sf001, monkeypatch):
+    def unexpected(*_):
+        raise AssertionError("the sampled texts reached the driver")
+
+    # Tasks run in processes of their own, so this holds for the driver only.
+    monkeypatch.setattr(quality, "context_vectors", unexpected)
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    assert len(fit_quality_model(docs, labels).words) > 100
