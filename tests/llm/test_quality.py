@@ -42,11 +42,12 @@ def test_odd_rows_are_scored_and_kept_whole(spark):
     assert score_quality(docs.limit(0), model).count() == 0
 
 
-def test_the_sample_stays_with_the_tasks(spark, sf001, monkeypatch):
+def test_the_sample_stays_with_the_tasks(spark, monkeypatch):
     def unexpected(*_):
         raise AssertionError("the sampled texts reached the driver")
 
     # Tasks run in processes of their own, so this holds for the driver only.
     monkeypatch.setattr(quality, "context_vectors", unexpected)
-    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
-    assert len(fit_quality_model(docs, labels).words) > 100
+    docs = spark.createDataFrame([(i, ["buy now now buy", "calm river stone"][i % 2], "s", "o") for i in range(40)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert len(fit_quality_model(docs, labels).words) > 5
