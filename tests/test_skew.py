@@ -34,3 +34,16 @@ def test_hot_consumer_is_split_where_consumers_are_too_many_to_broadcast(spark,
             spark.conf.set(key, value)
     assert found["hot"] == 100_000 and len(found) == 501
     assert "skew=true" in plan
+
+
+def test_copies_of_a_transaction_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(0, 20_000, 1, 4).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("t"), F.col("id"))).alias("masked_transaction_id"),
+        F.lit("C01").alias("masked_consumer_id"), F.lit(None).cast("timestamp_ntz").alias("posted_date"),
+        F.col("id").cast("double").alias("amount"), F.lit(3).alias("category"),
+        F.lit("f").alias("src_file"), F.col("id").alias("src_row"))
+    latest = ledger.latest_per_id(rows)
+    found = {r.masked_transaction_id: r.amount for r in latest.collect()}
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert len(found) == 10_001 and found["hot"] == 19_998.0
+    assert "Partial" in plan and "WindowGroupLimit" in plan and "Aggregate" not in plan
