@@ -54,7 +54,7 @@ def train_scorer(clean: DataFrame, consumers: DataFrame, path: str, settings: di
         F.col("masked_consumer_id").alias("consumer_id"), F.col("FPF_TARGET").cast("int").alias("label"))
     data, names = model_input(base.join(labels, "consumer_id"), statistics)
     train = MD.in_few_partitions(MD.with_split(data).where(~F.col("is_test")).select("label", *names)).cache()
-    MD.scaled_gbt_pipeline(names, train.count(), **(settings or MD.DEFAULT_GBT)).fit(train).write().save(f"{path}/model")
+    MD.fit(MD.scaled_gbt_pipeline(names, train.count(), **(settings or MD.DEFAULT_GBT)), train).write().save(f"{path}/model")
     train.unpersist()
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -34,6 +35,21 @@ def test_staged_scores_equal_separate_fits(rows):
         assert np.allclose(whole[f"score_{n}"], [v[1] for v in alone["rawPrediction"]])
 
 
+def test_a_model_is_fitted_on_rows_cut_from_their_plan(rows):
+    plans = []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            plans.append(dataset._jdf.queryExecution().optimizedPlan().toString())
+            return super()._fit(dataset)
+
+    stages = MD.scaler_stages(["a", "b", "c"], 120)
+    model, scored = MD.fit_and_score(Pipeline(stages=[*stages, Watched(regParam=0.01)]), rows, rows)
+    whole = Pipeline(stages=[*stages, LogisticRegression(regParam=0.01)]).fit(rows)
+    assert np.allclose(model.stages[-1].coefficients, whole.stages[-1].coefficients) and scored.count() == 120
+    assert len(plans) == 1 and plans[0].startswith("LogicalRDD") and len(plans[0].splitlines()) == 1
+
+
 def test_stack_learns_from_rows_its_members_have_not_seen(rows, tmp_path):
     other = rows.withColumn("label", F.when(F.col("fold") == 0, 1 - F.col("label")).otherwise(F.col("label")))
     first, second = (MD.outside_probabilities(data, ["a", "b", "c"], SMALL).toPandas().set_index("consumer_id")
