@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ledgerlens.jobs import common, features
 from ledgerlens.operators import ledger
 from ledgerlens.session import prepare
 
@@ -47,3 +48,9 @@ def test_copies_of_a_transaction_are_dropped_before_the_shuffle(spark):
     plan = latest._jdf.queryExecution().sparkPlan().toString()
     assert len(found) == 10_001 and found["hot"] == 19_998.0
     assert "Partial" in plan and "WindowGroupLimit" in plan and "Aggregate" not in plan
+
+
+def test_running_series_writes_no_copy_of_the_ledger(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(common, "new_output_dir", lambda _, job: written.append(job))
+    assert features.consumer_running_series(spark, sf0001).count() > 0 and not written
