@@ -50,6 +50,23 @@ def test_copies_of_a_transaction_are_dropped_before_the_shuffle(spark):
     assert "Partial" in plan and "WindowGroupLimit" in plan and "Aggregate" not in plan
 
 
+def test_staged_rows_of_a_consumer_lie_in_one_file(spark, monkeypatch):
+    rows = spark.range(0, 4000, 1, 4).select(
+        F.concat(F.lit("t"), "id").alias("masked_transaction_id"), F.concat(F.lit("c"), F.col("id") % 40).alias("consumer_id"),
+        F.lit(None).cast("timestamp_ntz").alias("posted_date"), F.col("id").cast("double").alias("amount"), F.lit(3).alias("category"))
+    monkeypatch.setattr(common, "clean_of", lambda t: rows)
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    try:
+        spark.conf.set(merged, "false")
+        staged = common.staged_clean(common.Tables(spark, "unused"))
+    finally:
+        spark.conf.set(merged, before)
+    files = staged.select("consumer_id", F.col("_metadata.file_path").alias("file")).groupBy("consumer_id").agg(
+        F.count("*").alias("n"), F.count_distinct("file").alias("files")).collect()
+    assert len(staged.inputFiles()) > 1 and [(r.n, r.files) for r in files] == [(100, 1)] * 40
+
+
 def test_running_series_writes_no_copy_of_the_ledger(spark, sf0001, monkeypatch):
     written = []
     monkeypatch.setattr(common, "new_output_dir", lambda _, job: written.append(job))
