@@ -1,15 +1,18 @@
 """Training-data operators against brute-force versions and round trips on small rows."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import without_repeated_passages
+from ledgerlens.llm import encoding
 from ledgerlens.llm.class_model import fit_class_model, score_texts
-from ledgerlens.llm.encoding import encoder, tokenizer_file
+from ledgerlens.llm.encoding import encoder, listed, tokenizer_file
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
@@ -122,6 +125,31 @@ def test_shared_passage_goes_from_51_words_on(spark):
     assert left == ["a one starts and ends", "a two opens\nthen closes", *texts[2:]]
 
 
+def test_many_words_are_listed_fast():
+    words = pa.array(["", *[f"wé{i}" for i in range(200_000)], "a\nb"])
+    took = []
+    for method in (listed, pa.Array.to_pylist):
+        start = time.thread_time()
+        assert len(method(words)) == len(words)
+        took.append(time.thread_time() - start)
+    assert listed(words) == words.to_pylist() and took[0] < took[1] / 2
+    assert listed(words[:0]) == [] and listed(words[:1]) == [""]
+
+
+def test_forgotten_words_keep_the_ids_of_their_pieces(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHED_WORDS", 100)
+    words, learned = encoding.TokenEncoder(tokenizer_file()), []
+    learn = words.words.learn_pieces
+    monkeypatch.setattr(words.words, "learn_pieces", lambda new: (learned.extend(new), learn(new)))
+    texts = pa.array([" ".join(f"{w}{mark}" for w in ("one", "two", "three") for mark in "!?.,;:" * n) for n in range(1, 9)]
+                     + [" ".join(f"(one{i})" for i in range(90)), "one two"])
+    for _ in range(3):
+        for i in range(len(texts)):
+            found = words.encode(texts[i:i + 1])[0].tolist()
+            assert found == words.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
+    assert len(learned) == len(set(learned))
+
+
 def test_packed_pieces_rebuild_every_document(docs):
     pieces = pack_documents(docs, tokenizer_file()).toPandas()
     tokenizer = encoder(tokenizer_file()).tokenizer
