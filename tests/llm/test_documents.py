@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from ledgerlens.llm.encoding import encoder, listed, tokenizer_file
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.nearest import top_inner_products
 from ledgerlens.llm.packing import pack_documents
-from ledgerlens.llm.repeats import text_key, texts_without_passages, texts_without_repeats
+from ledgerlens.llm.repeats import text_anchors, text_key, texts_without_passages, texts_without_repeats
 from ledgerlens.llm.similar import cross_pairs, dealt_by_size, similar_groups
 from ledgerlens.llm.token_store import read_token_store, write_token_store
 from ledgerlens.llm.words import word_hash
@@ -108,6 +109,17 @@ def test_passages_match_counted_word_windows(docs):
         assert found.get(keys[i], own) == [w for q, w in enumerate(own) if q not in gone]
 
 
+def test_passages_need_less_memory_than_byte_strings():
+    texts, peaks = pa.array([f"{i} ".join("many words in a row ".split(" ")) * 500 for i in range(200)]), []
+    for by_words in (False, True):
+        text_anchors(texts, 408, by_words)
+        tracemalloc.start()
+        text_anchors(texts, 408, by_words)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < peaks[0] / 2
+
+
 @pytest.mark.parametrize("search", [texts_without_repeats, texts_without_passages])
 def test_crowded_strings_are_found_by_hash(docs, search):
     few, crowded = (sorted(tuple(r) for r in search(docs, crowd=n).collect()) for n in (1000, 1))
